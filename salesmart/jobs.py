@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.plans import snow_reports as SR
+from salesmart.plans import snowflake as SF
 from salesmart.plans import star as S
 from salesmart.plans import star_reports as R
-from salesmart.sources.tables import order_lines, returned_orders
+from salesmart.sources.tables import order_lines, returned_orders, warehouse_tables
 
 
 def _star(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +24,7 @@ def _star(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Star dimensions and fact
 
 def dim_location_full(spark, tables_dir):
-    return S.dim_location_full(order_lines(spark, tables_dir))
+    return SF.dim_location_full(order_lines(spark, tables_dir))
 
 
 def dim_location_city(spark, tables_dir):
@@ -154,3 +156,109 @@ def yearly_revenue_fmt(spark, tables_dir):
 
 def multi_product_pct_fmt(spark, tables_dir):
     return R.multi_product_pct_fmt(_star(spark, tables_dir))
+
+
+# Snowflake dimensions and fact
+
+def _wh(spark, tables_dir):
+    return warehouse_tables(spark, tables_dir)
+
+
+def snow_dim_location(spark, tables_dir):
+    return SF.snow_dim_location(order_lines(spark, tables_dir))
+
+
+def snow_dim_category(spark, tables_dir):
+    return SF.snow_dim_category(order_lines(spark, tables_dir))
+
+
+def snow_dim_sub_category(spark, tables_dir):
+    return SF.snow_dim_sub_category(order_lines(spark, tables_dir))
+
+
+def snow_dim_product(spark, tables_dir):
+    return SF.snow_dim_product(order_lines(spark, tables_dir))
+
+
+def fact_snowflake(spark, tables_dir):
+    return SF.fact_snowflake(order_lines(spark, tables_dir))
+
+
+def snow_city_grain_losses(spark, tables_dir):
+    return SF.snow_city_grain_losses(order_lines(spark, tables_dir))
+
+
+# Snowflake reports
+
+def snow_gross_revenue(spark, tables_dir):
+    return SR.snow_gross_revenue(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+def snow_net_revenue(spark, tables_dir):
+    return SR.snow_net_revenue(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+def snow_total_profit(spark, tables_dir):
+    return SR.snow_total_profit(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+def snow_orders_by_segment(spark, tables_dir):
+    return SR.snow_orders_by_segment(order_lines(spark, tables_dir))
+
+
+def snow_top_products(spark, tables_dir):
+    return SR.snow_top_products(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+def snow_monthly_revenue(spark, tables_dir):
+    return SR.snow_monthly_revenue(order_lines(spark, tables_dir), _wh(spark, tables_dir), 2015)
+
+
+def snow_best_margin(spark, tables_dir):
+    return SR.snow_best_margin(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+def snow_return_rate_by_continent(spark, tables_dir):
+    return SR.snow_return_rate_by_continent(order_lines(spark, tables_dir),
+                                            returned_orders(spark, tables_dir))
+
+
+def snow_loss_products(spark, tables_dir):
+    return SR.snow_loss_products(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+def snow_discount_volume(spark, tables_dir):
+    return SR.snow_discount_volume(order_lines(spark, tables_dir))
+
+
+def snow_return_rate_by_category(spark, tables_dir):
+    return SR.snow_return_rate_by_category(order_lines(spark, tables_dir), _wh(spark, tables_dir),
+                                           returned_orders(spark, tables_dir))
+
+
+def snow_best_ship_mode(spark, tables_dir):
+    return SR.snow_best_ship_mode(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+def snow_high_priority_pct(spark, tables_dir):
+    return SR.snow_high_priority_pct(order_lines(spark, tables_dir))
+
+
+def snow_avg_profit_by_segment(spark, tables_dir):
+    return SR.snow_avg_profit_by_segment(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+def snow_yearly_revenue(spark, tables_dir):
+    return SR.snow_yearly_revenue(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+def snow_multi_product_pct(spark, tables_dir):
+    return SR.snow_multi_product_pct(order_lines(spark, tables_dir))
+
+
+def snow_shipping_outliers(spark, tables_dir):
+    return SR.snow_shipping_outliers(order_lines(spark, tables_dir))
+
+
+def snow_order_value_segments(spark, tables_dir):
+    return SR.snow_order_value_segments(order_lines(spark, tables_dir), _wh(spark, tables_dir))

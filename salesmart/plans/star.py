@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import dense_ids
 from salesmart.sources.tables import ORDER_LINE_COLUMNS
 
 STAR_KEYS = ["city", "product_id", "category", "sub_category"]
@@ -72,13 +71,6 @@ def dim_location_city(order_lines: DataFrame) -> DataFrame:
                  F.max("continent").alias("continent")))
 
 
-def dim_location_full(order_lines: DataFrame) -> DataFrame:
-    """One surrogate-keyed row per distinct complete (city, state, country, continent)."""
-    cols = ["city", "state", "country", "continent"]
-    places = (order_lines.select(*cols).dropna(how="any", subset=cols).distinct())
-    return dense_ids(places, cols, "location_id").select("location_id", *cols)
-
-
 def dim_product(order_lines: DataFrame) -> DataFrame:
     """Distinct (product_id, product_name) pairs; names_for_id above 1 breaks the key."""
     pairs = (order_lines.where(F.col("product_id").isNotNull())
