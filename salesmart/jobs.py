@@ -10,11 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.plans import ingest as I
+from salesmart.plans import keyed as K
+from salesmart.plans import quality as Q
 from salesmart.plans import snow_reports as SR
 from salesmart.plans import snowflake as SF
 from salesmart.plans import star as S
 from salesmart.plans import star_reports as R
-from salesmart.sources.tables import order_lines, returned_orders, warehouse_tables
+from salesmart.session import fresh_dir
+from salesmart.sources.returns import clean_returns
+from salesmart.sources.tables import order_lines, returned_orders, upload_lines, warehouse_tables
 
 
 def _star(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,3 +267,69 @@ def snow_shipping_outliers(spark, tables_dir):
 
 def snow_order_value_segments(spark, tables_dir):
     return SR.snow_order_value_segments(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+# Cleaning and validation
+
+def clean_priority(spark, tables_dir):
+    return Q.clean_priority(order_lines(spark, tables_dir))
+
+
+def canonicalize_locations(spark, tables_dir):
+    return Q.canonicalize_locations(order_lines(spark, tables_dir))
+
+
+def load_returns(spark, tables_dir):
+    """Write the clean returns table and read it back."""
+    out = fresh_dir(spark, "returns")
+    clean_returns(returned_orders(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def orphan_returns(spark, tables_dir):
+    return Q.orphan_returns(returned_orders(spark, tables_dir), order_lines(spark, tables_dir))
+
+
+def staging_quality_report(spark, tables_dir):
+    """Write the staging quality report and read it back."""
+    out = fresh_dir(spark, "quality_report")
+    Q.staging_quality_report(order_lines(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# Landed files
+
+def type_violations(spark, tables_dir):
+    return I.type_violations(upload_lines(spark, tables_dir))
+
+
+def landing_file_audit(spark, tables_dir):
+    return I.landing_file_audit(upload_lines(spark, tables_dir))
+
+
+def lateness_profile(spark, tables_dir):
+    return I.lateness_profile(upload_lines(spark, tables_dir))
+
+
+def ingest_sales_files(spark, tables_dir):
+    """Load every landed file into a fresh staging area and return its rows."""
+    return I.ingest_sales_files(spark, upload_lines(spark, tables_dir),
+                                fresh_dir(spark, "ingest"))
+
+
+# Surrogate-key model
+
+def keyed_dim_region(spark, tables_dir):
+    return K.keyed_dim_region(order_lines(spark, tables_dir))
+
+
+def keyed_name_dims(spark, tables_dir):
+    return K.keyed_name_dims(order_lines(spark, tables_dir))
+
+
+def fact_keyed(spark, tables_dir):
+    return K.fact_keyed(order_lines(spark, tables_dir))
+
+
+def line_profit(spark, tables_dir):
+    return K.line_profit(order_lines(spark, tables_dir))
