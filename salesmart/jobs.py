@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.plans import builds as B
 from salesmart.plans import ingest as I
 from salesmart.plans import keyed as K
 from salesmart.plans import quality as Q
@@ -88,7 +89,8 @@ def best_margin(spark, tables_dir):
 
 def return_rate_by_continent(spark, tables_dir):
     ol = order_lines(spark, tables_dir)
-    return R.return_rate_by_continent(S.star_lines(ol), ol, returned_orders(spark, tables_dir))
+    return R.return_rate_by_continent(S.star_lines(ol), returned_orders(spark, tables_dir),
+                                      S.dim_location_city(ol))
 
 
 def loss_products(spark, tables_dir):
@@ -333,3 +335,34 @@ def fact_keyed(spark, tables_dir):
 
 def line_profit(spark, tables_dir):
     return K.line_profit(order_lines(spark, tables_dir))
+
+
+# Build pipelines
+
+def build_star(spark, tables_dir):
+    return B.build_star(spark, order_lines(spark, tables_dir), fresh_dir(spark, "star"))
+
+
+def build_snowflake(spark, tables_dir):
+    return B.build_snowflake(spark, order_lines(spark, tables_dir), _wh(spark, tables_dir),
+                             fresh_dir(spark, "snowflake"))
+
+
+def merge_new_products(spark, tables_dir):
+    return B.merge_new_products(spark, order_lines(spark, tables_dir), _wh(spark, tables_dir),
+                                fresh_dir(spark, "snowflake"))
+
+
+def build_keyed(spark, tables_dir):
+    return B.build_keyed(spark, order_lines(spark, tables_dir), fresh_dir(spark, "keyed"))
+
+
+def run_star_reports(spark, tables_dir):
+    return B.run_star_reports(spark, order_lines(spark, tables_dir),
+                              returned_orders(spark, tables_dir), fresh_dir(spark, "star_run"))
+
+
+def run_snowflake_reports(spark, tables_dir):
+    return B.run_snowflake_reports(spark, order_lines(spark, tables_dir),
+                                   returned_orders(spark, tables_dir), _wh(spark, tables_dir),
+                                   fresh_dir(spark, "snowflake_run"))

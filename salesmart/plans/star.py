@@ -40,13 +40,21 @@ def versioned_rows(order_lines: DataFrame) -> DataFrame:
 
 def star_lines(order_lines: DataFrame) -> DataFrame:
     """The rows the star fact holds: single-version row_ids with all four keys present."""
-    rows = versioned_rows(order_lines)
+    return star_lines_of(versioned_rows(order_lines))
+
+
+def star_lines_of(rows: DataFrame) -> DataFrame:
+    """Star lines from already version-counted rows."""
     return rows.where((F.col("versions") == 1) & _keys_present()).drop("versions")
 
 
 def star_rejects(order_lines: DataFrame) -> DataFrame:
     """Distinct staging rows the star fact leaves out, each with its reason."""
-    rows = versioned_rows(order_lines)
+    return star_rejects_of(versioned_rows(order_lines))
+
+
+def star_rejects_of(rows: DataFrame) -> DataFrame:
+    """Rejected rows from already version-counted rows."""
     reason = (F.when(F.col("versions") > 1, F.lit("conflicting_row_id"))
               .when(~_keys_present(), F.lit("null_key")))
     return (rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
@@ -116,12 +124,13 @@ def key_violations(order_lines: DataFrame) -> DataFrame:
         .unionByName(several("sub_category", "category"))
 
 
-def star_tables(order_lines: DataFrame) -> dict[str, DataFrame]:
+def star_tables(order_lines: DataFrame, lines: DataFrame | None = None) -> dict[str, DataFrame]:
     """The tables of the star model, dimensions before the fact."""
+    lines = star_lines(order_lines) if lines is None else lines
     return {
         "dim_location": dim_location_city(order_lines),
         "dim_product": dim_product(order_lines).drop("names_for_id"),
         "dim_category": dim_category(order_lines),
         "dim_sub_category": dim_sub_category(order_lines).drop("parents"),
-        "fact_transaction": fact_star(order_lines),
+        "fact_transaction": lines.select(*FACT_COLUMNS),
     }

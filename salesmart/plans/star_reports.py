@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import measures as M
 from salesmart.functions.text import money_text, money_text_of_ratio, percent_text, priority_label
-from salesmart.plans.star import dim_location_city
 from salesmart.sources.returns import order_key, returned_keys
 
 BANDS = ["Low", "Medium", "High"]
@@ -94,14 +93,15 @@ def _return_rate(group_orders: DataFrame, returns: DataFrame, group: str, out: s
             .select(group, M.percent_of(F.col("returned"), F.col("orders")).alias(out)))
 
 
-def return_rate_by_continent(lines: DataFrame, order_lines: DataFrame,
-                             returns: DataFrame) -> DataFrame:
+def return_rate_by_continent(lines: DataFrame, returns: DataFrame,
+                             locations: DataFrame) -> DataFrame:
     """Share of orders reported in the returns file, per continent of the city-keyed location.
 
-    Any row of the returns file counts, whatever its flag. A city's
-    continent is the largest one seen for that city in all staging rows.
+    Any row of the returns file counts, whatever its flag. ``locations`` is
+    the star's city-keyed location dimension, where a city's continent is
+    the largest one seen for that city in all staging rows.
     """
-    continents = dim_location_city(order_lines).select("city", "continent")
+    continents = locations.select("city", "continent")
     pairs = (lines.select("city", "order_id").distinct()
              .join(continents, "city").select("continent", "order_id").distinct())
     return _return_rate(pairs, returns, "continent", "return_rate_pct", yes_only=False)
