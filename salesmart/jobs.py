@@ -19,6 +19,7 @@ from salesmart.plans import snowflake as SF
 from salesmart.plans import star as S
 from salesmart.plans import star_reports as R
 from salesmart.session import fresh_dir
+from salesmart.streaming import landing_stream as ST
 from salesmart.sources.returns import clean_returns
 from salesmart.sources.tables import order_lines, returned_orders, upload_lines, warehouse_tables
 
@@ -366,3 +367,21 @@ def run_snowflake_reports(spark, tables_dir):
     return B.run_snowflake_reports(spark, order_lines(spark, tables_dir),
                                    returned_orders(spark, tables_dir), _wh(spark, tables_dir),
                                    fresh_dir(spark, "snowflake_run"))
+
+
+# Streaming
+
+def _stream_landed(spark, tables_dir):
+    out = fresh_dir(spark, "stream")
+    ST.run_to_completion(spark, tables_dir, out, file_glob="upload_lines.parquet")
+    return out
+
+
+def ingest_sales_stream(spark, tables_dir):
+    """Stream every landed line into a fresh staging area and return the staged rows."""
+    return ST.staged_rows(spark, _stream_landed(spark, tables_dir))
+
+
+def streaming_daily_revenue(spark, tables_dir):
+    """Stream every landed line and return the running revenue per order day."""
+    return ST.daily_revenue(spark, _stream_landed(spark, tables_dir))
