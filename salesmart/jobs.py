@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.plans import approx as A
+from salesmart.plans import baskets as BK
 from salesmart.plans import builds as B
+from salesmart.plans import models as MD
 from salesmart.plans import ingest as I
 from salesmart.plans import keyed as K
 from salesmart.plans import quality as Q
@@ -385,3 +388,35 @@ def ingest_sales_stream(spark, tables_dir):
 def streaming_daily_revenue(spark, tables_dir):
     """Stream every landed line and return the running revenue per order day."""
     return ST.daily_revenue(spark, _stream_landed(spark, tables_dir))
+
+
+# Approximate figures, baskets and learned reports
+
+def approx_distinct_orders_by_month(spark, tables_dir):
+    return A.approx_distinct_orders_by_month(order_lines(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark, tables_dir):
+    return A.approx_order_value_quantiles(_star(spark, tables_dir))
+
+
+def approx_top_products(spark, tables_dir):
+    return A.approx_top_products(order_lines(spark, tables_dir))
+
+
+def frequent_itemsets(spark, tables_dir):
+    return BK.frequent_itemsets(_star(spark, tables_dir))
+
+
+def association_rules(spark, tables_dir):
+    lines = _star(spark, tables_dir)
+    return BK.association_rules(BK.frequent_itemsets(lines), BK.basket_count(lines))
+
+
+def return_risk_model(spark, tables_dir):
+    return MD.return_risk_model(order_lines(spark, tables_dir), returned_orders(spark, tables_dir),
+                                fresh_dir(spark, "return_risk"))
+
+
+def monthly_demand_forecast(spark, tables_dir):
+    return MD.monthly_demand_forecast(order_lines(spark, tables_dir))
