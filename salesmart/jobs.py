@@ -24,7 +24,9 @@ from salesmart.plans import star_reports as R
 from salesmart.session import fresh_dir
 from salesmart.streaming import landing_stream as ST
 from salesmart.sources.returns import clean_returns
-from salesmart.sources.tables import order_lines, returned_orders, upload_lines, warehouse_tables
+from salesmart.sources.csv_files import store_table
+from salesmart.sources.tables import (order_lines, read_table, returned_orders, upload_lines,
+                                     warehouse_tables)
 
 
 def _star(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,3 +422,32 @@ def return_risk_model(spark, tables_dir):
 
 def monthly_demand_forecast(spark, tables_dir):
     return MD.monthly_demand_forecast(order_lines(spark, tables_dir))
+
+
+# Stored tables: round trip, counts and orphans
+
+STORED_TABLES = ["order_lines", "returned_orders", "upload_lines", "wh_location", "wh_category",
+                 "wh_sub_category", "wh_product"]
+
+
+def table_roundtrip(spark, tables_dir):
+    """Append staging to a new stored table and read it back unchanged."""
+    return store_table(order_lines(spark, tables_dir), fresh_dir(spark, "roundtrip"))
+
+
+def row_count(spark, tables_dir):
+    return Q.row_counts({t: read_table(spark, tables_dir, t) for t in STORED_TABLES})
+
+
+def null_count(spark, tables_dir):
+    return Q.null_counts({t: read_table(spark, tables_dir, t) for t in STORED_TABLES})
+
+
+def orphan_rows(spark, tables_dir):
+    """Staging lines whose product id has no row in the stored product dimension."""
+    wh = _wh(spark, tables_dir)
+    return Q.orphan_rows(order_lines(spark, tables_dir), wh["wh_product"], ["product_id"])
+
+
+def fact_snowflake_city(spark, tables_dir):
+    return SF.fact_snowflake_city(order_lines(spark, tables_dir))

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.commits import CommitLog, new_run_id
 from salesmart.operators.keys import dense_ids
+from salesmart.operators.merge import insert_ignore, max_id
+from salesmart.operators.picks import first_per_key
 from salesmart.plans import keyed as K
 from salesmart.plans import snow_reports as SR
 from salesmart.plans import snowflake as SF
@@ -134,13 +136,6 @@ def run_star_reports(spark: SparkSession, order_lines: DataFrame, returns: DataF
 
 # Snowflake
 
-def _max_id(df: DataFrame | None, col: str) -> int:
-    if df is None:
-        return 0
-    value = df.agg(F.max(col)).first()[0]
-    return int(value) if value is not None else 0
-
-
 def _seeded(log: CommitLog, seed: dict[str, DataFrame]) -> None:
     """Store the dimensions of an earlier load as the first run of an empty model."""
     if log.latest_run("seed") is not None or log.latest_run("merge") is not None:
@@ -163,29 +158,25 @@ def new_snowflake_rows(order_lines: DataFrame, existing: dict[str, DataFrame | N
     loc, cat = existing["dim_location"], existing["dim_category"]
     sub, prod = existing["dim_sub_category"], existing["dim_product"]
     places = SF.snowflake_lines(order_lines).select(*SF.PLACE).distinct()
-    new_loc = dense_ids(places.join(loc.select(*SF.PLACE), SF.PLACE, "left_anti"), SF.PLACE,
-                        "location_id", _max_id(loc, "location_id") + 1) \
-        .select("location_id", *SF.PLACE)
+    new_loc = insert_ignore(loc, places, SF.PLACE, "location_id").select("location_id", *SF.PLACE)
 
     cats = order_lines.where(F.col("category").isNotNull()).select("category").distinct()
-    new_cat = dense_ids(cats.join(cat.select("category"), "category", "left_anti"), ["category"],
-                        "category_id", _max_id(cat, "category_id") + 1) \
-        .select("category_id", "category")
+    new_cat = insert_ignore(cat, cats, ["category"], "category_id").select("category_id", "category")
     all_cat = cat.select("category_id", "category").unionByName(new_cat)
 
     pairs = (order_lines.where(F.col("sub_category").isNotNull() & F.col("category").isNotNull())
              .select("sub_category", "category").distinct().join(all_cat, "category"))
-    unseen = pairs.join(sub.select("sub_category", "category_id"),
-                        ["sub_category", "category_id"], "left_anti")
-    new_sub = dense_ids(unseen, ["sub_category", "category"], "sub_category_id",
-                        _max_id(sub, "sub_category_id") + 1) \
+    new_sub = insert_ignore(sub, pairs, ["sub_category", "category_id"], "sub_category_id",
+                            ["sub_category", "category"]) \
         .select("sub_category_id", "sub_category", "category_id")
     all_sub = (sub.select("sub_category_id", "sub_category", "category_id").unionByName(new_sub)
                .join(all_cat, "category_id"))
 
-    firsts = SF.first_seen_products(order_lines).join(prod.select("product_id"), "product_id",
-                                                      "left_anti")
-    new_prod = (firsts.join(all_sub, ["sub_category", "category"])
+    unseen = SF.categorized_lines(order_lines).join(prod.select("product_id"), "product_id",
+                                                     "left_anti")
+    firsts = first_per_key(unseen, ["product_id"], SF.PRODUCT_ORDER, SF.PRODUCT_VALUES)
+    new_prod = (insert_ignore(prod, firsts, ["product_id"])
+                .join(all_sub, ["sub_category", "category"])
                 .select("product_id", "product_name", "sub_category_id", "unit_price",
                         "unit_manufacturing_cost"))
     return {"dim_location": new_loc, "dim_category": new_cat, "dim_sub_category": new_sub,
@@ -215,7 +206,7 @@ def merge_snowflake_dimensions(spark: SparkSession, order_lines: DataFrame,
         log.append(t, added[t], run_id)
     if with_fact:
         locations = existing["dim_location"].unionByName(added["dim_location"])
-        start = _max_id(existing["fact_transaction"], "transaction_id") + 1
+        start = max_id(existing["fact_transaction"], "transaction_id") + 1
         fact = snowflake_fact_rows(order_lines, locations, start).checkpoint()
         log.append("fact_transaction", fact, run_id)
         dropped = order_lines.where(~SF._not_null(SF.PLACE))

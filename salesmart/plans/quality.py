@@ -81,3 +81,38 @@ def staging_quality_report(order_lines: DataFrame) -> DataFrame:
                 .select(F.lit("repeated_key").alias("rule"), F.lit("row_id").alias("column_name"),
                         "bad_rows"))
     return single.unionByName(repeated)
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) for each named table."""
+    out = None
+    for name, df in tables.items():
+        part = df.agg(F.count(F.lit(1)).cast("long").alias("row_count")) \
+            .select(F.lit(name).alias("table_name"), "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, null_count) for every column, one aggregation pass per table."""
+    out = None
+    for name, df in tables.items():
+        counts = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}")
+                          for i, c in enumerate(df.columns)])
+        part = counts.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                     F.col(f"n{i}").cast("long").alias("null_count"))
+            for i, c in enumerate(df.columns)])).alias("r")).select("r.*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def orphan_rows(child: DataFrame, parent: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Rows of ``child`` whose key is present but has no row in ``parent``.
+
+    A null key part is not an orphan: a foreign key accepts NULL.
+    """
+    keyed = child.dropna(how="any", subset=key_cols)
+    parents = parent.select(*[F.col(c).alias(f"_parent_{c}") for c in key_cols]).distinct()
+    cond = [F.col(c) == F.col(f"_parent_{c}") for c in key_cols]
+    return keyed.join(parents, cond, "left_anti")

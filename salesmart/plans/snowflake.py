@@ -145,10 +145,27 @@ def resolved_products(order_lines: DataFrame, wh: dict[str, DataFrame]) -> DataF
     """The product values snowflake reports price lines with.
 
     Stored products keep their stored values; products the warehouse lacks
-    take the values of their first categorized staging line. One row per
-    product id.
+    take the values of their first categorized staging line. Lines of
+    stored products are dropped before the first-wins aggregation, so its
+    sort only sees lines of new products. One row per product id.
     """
     stored = stored_products(wh)
-    new = first_seen_products(order_lines).join(
-        wh["wh_product"].select("product_id"), "product_id", "left_anti")
+    known = bounded_broadcast(wh["wh_product"].select("product_id"))
+    unseen_lines = categorized_lines(order_lines).join(known, "product_id", "left_anti")
+    new = first_per_key(unseen_lines, ["product_id"], PRODUCT_ORDER, PRODUCT_VALUES)
     return stored.unionByName(new)
+
+
+def fact_snowflake_city(order_lines: DataFrame) -> DataFrame:
+    """The fact with the location keyed by city alone, as the model declares it.
+
+    Each city keeps its first complete place; a line whose place differs
+    finds no location and is dropped. ``snow_city_grain_losses`` lists them.
+    """
+    lines = snowflake_lines(order_lines)
+    locations = snow_dim_location(order_lines)
+    numbered = dense_ids(lines, transaction_order(), "transaction_id")
+    return (numbered.join(locations, PLACE)
+            .select("transaction_id", "order_id", "order_date", "ship_date", "ship_mode",
+                    "order_priority", "customer_segment", "location_id", "product_id",
+                    "quantity", "discount_perc", "unit_shipping_cost"))
