@@ -6,6 +6,11 @@ sorted within each range; a row's id is then the number of rows in all
 earlier ranges plus its position inside its own range. The per-range counts
 form a table with one row per range, so broadcasting it is bounded by the
 partition count, not by the data.
+
+The positioned rows are checkpointed before they are counted and numbered.
+Both passes must see the same rows in the same ranges, and range bounds come
+from sampling; reading one materialized copy makes that hold whatever the
+optimizer does with the shuffle, and after an executor is lost.
 """
 
 from __future__ import annotations
@@ -38,7 +43,8 @@ def dense_ids(df: DataFrame, order_cols: Sequence[str | Column], id_col: str,
     placed = (ranged
               .withColumn("_pos", pos)
               .withColumn("_range", F.shiftright(F.col("_pos"), _LOCAL_BITS))
-              .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+              .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+              .checkpoint())
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
                .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
