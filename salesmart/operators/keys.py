@@ -27,6 +27,29 @@ def _order_columns(order_cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_cols]
 
 
+def positioned(df: DataFrame, order_cols: Sequence[str | Column],
+               partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned on ``order_cols`` with ``_range`` and ``_local`` positions.
+
+    ``_range`` is the index of the row's range and ``_local`` its 0-based
+    position inside it. The result is checkpointed.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows equal on every ordering column get their input position as a last
+    # key, so even a row repeated on a third of all lines spreads over ranges.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = _order_columns(order_cols) + [F.col("_tie").asc()]
+    ranged = tied.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    pos = F.monotonically_increasing_id()
+    return (ranged
+            .withColumn("_pos", pos)
+            .withColumn("_range", F.shiftright(F.col("_pos"), _LOCAL_BITS))
+            .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+            .drop("_tie", "_pos")
+            .checkpoint())
+
+
 def dense_ids(df: DataFrame, order_cols: Sequence[str | Column], id_col: str,
               start: int = 1, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering the rows start, start+1, ... in ``order_cols`` order.
@@ -35,16 +58,7 @@ def dense_ids(df: DataFrame, order_cols: Sequence[str | Column], id_col: str,
     ordering column get consecutive ids in an unspecified order, so callers
     order by enough columns to make remaining ties identical rows.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = _order_columns(order_cols)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    pos = F.monotonically_increasing_id()
-    placed = (ranged
-              .withColumn("_pos", pos)
-              .withColumn("_range", F.shiftright(F.col("_pos"), _LOCAL_BITS))
-              .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-              .checkpoint())
+    placed = positioned(df, order_cols, partitions)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
                .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
@@ -52,7 +66,7 @@ def dense_ids(df: DataFrame, order_cols: Sequence[str | Column], id_col: str,
     numbered = placed.join(F.broadcast(offsets), "_range")
     return (numbered
             .withColumn(id_col, (F.col("_offset") + F.col("_local") + F.lit(start)).cast("long"))
-            .drop("_pos", "_range", "_local", "_offset"))
+            .drop("_range", "_local", "_offset"))
 
 
 def dense_rank_lookup(values: DataFrame, key_cols: Sequence[str], id_col: str,

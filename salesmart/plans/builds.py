@@ -50,16 +50,15 @@ def build_star(spark: SparkSession, order_lines: DataFrame, out_dir: str) -> Dat
 
     Rows left out of the fact (a row_id with two versions, or a null key)
     go to ``star_rejects``; product ids with two names and sub-categories
-    with two parents go to ``key_violations``. The distinct, version-counted
-    staging rows are checkpointed once and feed both the fact and the
-    rejects.
+    with two parents go to ``key_violations``. The per-row_id versions are
+    checkpointed once and feed both the fact and the rejects.
     """
     log = CommitLog(spark, out_dir)
     run_id = new_run_id()
-    versioned = S.versioned_rows(order_lines).checkpoint()
-    log.append("star_rejects", S.star_rejects_of(versioned), run_id)
+    versions = S.row_versions(order_lines).checkpoint()
+    log.append("star_rejects", S.star_rejects_of(order_lines, versions), run_id)
     log.append("key_violations", S.key_violations(order_lines), run_id)
-    tables = S.star_tables(order_lines, S.star_lines_of(versioned))
+    tables = S.star_tables(order_lines, S.star_lines_of(versions))
     for name in STAR_TABLES:
         log.append(name, tables[name], run_id)
     log.commit(run_id, "star")

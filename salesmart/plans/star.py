@@ -27,38 +27,52 @@ def _keys_present() -> Column:
     return cond
 
 
-def versioned_rows(order_lines: DataFrame) -> DataFrame:
-    """Distinct staging rows with ``versions``, the number of distinct rows sharing the row_id.
-
-    The rows are hashed once on row_id; the distinct step and the version
-    count both run inside those partitions, so this is a single shuffle.
-    row_id is a line number, so no partition is hot.
+def row_versions(order_lines: DataFrame) -> DataFrame:
+    """One row per row_id with ``lo`` and ``hi``, its smallest and largest whole row.
+
+    ``lo`` equals ``hi`` exactly when every staging row with that row_id is
+    the same (an exact repeat counts once). This is one aggregation keyed by
+    row_id with a map-side partial step, so copies of a row collapse inside
+    each map task before the shuffle: even a row repeated on a third of all
+    lines sends one row per task.
     """
-    distinct = order_lines.select(*ORDER_LINE_COLUMNS).repartition("row_id").distinct()
-    return distinct.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("row_id")))
+    rest = [c for c in ORDER_LINE_COLUMNS if c != "row_id"]
+    row = F.struct(*[F.col(c) for c in rest])
+    return order_lines.groupBy("row_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+
+
+def _single_version(versions: DataFrame) -> DataFrame:
+    return (versions.where(F.col("lo").eqNullSafe(F.col("hi")))
+            .select("row_id", "lo.*"))
 
 
 def star_lines(order_lines: DataFrame) -> DataFrame:
     """The rows the star fact holds: single-version row_ids with all four keys present."""
-    return star_lines_of(versioned_rows(order_lines))
+    return star_lines_of(row_versions(order_lines))
+
+
+def star_lines_of(versions: DataFrame) -> DataFrame:
+    """Star lines from the per-row_id versions."""
+    return _single_version(versions).where(_keys_present())
 
 
-def star_lines_of(rows: DataFrame) -> DataFrame:
-    """Star lines from already version-counted rows."""
-    return rows.where((F.col("versions") == 1) & _keys_present()).drop("versions")
+def conflicting_row_ids(versions: DataFrame) -> DataFrame:
+    return versions.where(~F.col("lo").eqNullSafe(F.col("hi"))).select("row_id")
 
 
 def star_rejects(order_lines: DataFrame) -> DataFrame:
     """Distinct staging rows the star fact leaves out, each with its reason."""
-    return star_rejects_of(versioned_rows(order_lines))
+    return star_rejects_of(order_lines, row_versions(order_lines))
 
 
-def star_rejects_of(rows: DataFrame) -> DataFrame:
-    """Rejected rows from already version-counted rows."""
-    reason = (F.when(F.col("versions") > 1, F.lit("conflicting_row_id"))
-              .when(~_keys_present(), F.lit("null_key")))
-    return (rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .drop("versions"))
+def star_rejects_of(order_lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rejected rows: every distinct version of a conflicting row_id, and null-key lines."""
+    conflicts = (order_lines.select(*ORDER_LINE_COLUMNS)
+                 .join(conflicting_row_ids(versions), "row_id", "left_semi").distinct()
+                 .withColumn("reason", F.lit("conflicting_row_id")))
+    null_keys = (_single_version(versions).where(~_keys_present())
+                 .withColumn("reason", F.lit("null_key")))
+    return conflicts.unionByName(null_keys)
 
 
 def fact_star(order_lines: DataFrame) -> DataFrame:
@@ -107,11 +121,14 @@ def key_violations(order_lines: DataFrame) -> DataFrame:
     * ``product_id``: distinct names per product id (null is one name)
     * ``sub_category``: distinct parent categories per sub-category
     """
-    rows = (versioned_rows(order_lines).where(F.col("versions") > 1)
+    rest = [c for c in ORDER_LINE_COLUMNS if c != "row_id"]
+    conflicts = order_lines.join(conflicting_row_ids(row_versions(order_lines)), "row_id",
+                                 "left_semi")
+    rows = (conflicts.groupBy("row_id")
+            .agg(F.countDistinct(F.struct(*rest)).alias("versions"))
             .select(F.lit("row_id").alias("key_name"),
                     F.col("row_id").cast("string").alias("key_value"),
-                    F.col("versions").cast("long").alias("versions"))
-            .distinct())
+                    F.col("versions").cast("long").alias("versions")))
 
     def several(key: str, value: str) -> DataFrame:
         pairs = order_lines.where(F.col(key).isNotNull()).select(key, value).distinct()
