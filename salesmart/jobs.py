@@ -14,6 +14,7 @@ from salesmart.plans import approx as A
 from salesmart.plans import baskets as BK
 from salesmart.plans import builds as B
 from salesmart.plans import models as MD
+from salesmart.plans import operations as OP
 from salesmart.plans import ingest as I
 from salesmart.plans import keyed as K
 from salesmart.plans import quality as Q
@@ -534,3 +535,16 @@ def orphan_rows(spark, tables_dir):
 def fact_snowflake_city(spark, tables_dir):
     """Snowflake fact with the location keyed by city alone; lines of other same-named places drop."""
     return SF.fact_snowflake_city(order_lines(spark, tables_dir))
+
+
+# Operational reports
+
+def ship_delay_profile(spark, tables_dir):
+    """Days from order to shipment per ship mode and order month, with early-ship errors."""
+    return OP.ship_delay_profile(order_lines(spark, tables_dir))
+
+
+def return_rate_by_discount_band(spark, tables_dir):
+    """Share of orders returned by the largest discount on their lines."""
+    return OP.return_rate_by_discount_band(order_lines(spark, tables_dir),
+                                           returned_orders(spark, tables_dir))
