@@ -7,10 +7,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """DuckDB SQL stating what job ``name`` returns, over views named like the stored tables."""
     return (_HERE / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

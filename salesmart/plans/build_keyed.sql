@@ -1,4 +1,4 @@
--- build_keyed: reference result in DuckDB over the stored tables.
+-- build_keyed: the same result in DuckDB SQL over the stored tables.
 SELECT 'dim_product' AS table_name, CAST(count(DISTINCT product_name) AS BIGINT) AS row_count FROM order_lines
 UNION ALL SELECT 'dim_category', CAST(count(DISTINCT category) AS BIGINT) FROM order_lines
 UNION ALL SELECT 'dim_sub_category', CAST(count(DISTINCT sub_category) AS BIGINT) FROM order_lines

@@ -1,4 +1,4 @@
--- build_snowflake: reference result in DuckDB over the stored tables.
+-- build_snowflake: the same result in DuckDB SQL over the stored tables.
 WITH cats AS (
   SELECT category_id, category FROM wh_category
   UNION ALL

@@ -1,4 +1,4 @@
--- build_star: reference result in DuckDB over the stored tables.
+-- build_star: the same result in DuckDB SQL over the stored tables.
 WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
 single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
 star AS (

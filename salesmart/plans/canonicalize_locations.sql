@@ -1,4 +1,4 @@
--- canonicalize_locations: reference result in DuckDB over the stored tables.
+-- canonicalize_locations: the same result in DuckDB SQL over the stored tables.
 WITH stacked AS (
   SELECT 'city' AS column_name, city AS value, row_id FROM order_lines
   UNION ALL SELECT 'state', state, row_id FROM order_lines

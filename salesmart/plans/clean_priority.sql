@@ -1,4 +1,4 @@
--- clean_priority: reference result in DuckDB over the stored tables.
+-- clean_priority: the same result in DuckDB SQL over the stored tables.
 SELECT order_priority,
   lower(trim(replace(replace(order_priority, chr(13), ''), chr(10), ''), ' ')) AS priority_label,
   CAST(count(*) AS BIGINT) AS lines

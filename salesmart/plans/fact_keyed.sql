@@ -1,4 +1,4 @@
--- fact_keyed: reference result in DuckDB over the stored tables.
+-- fact_keyed: the same result in DuckDB SQL over the stored tables.
 WITH pn AS (SELECT product_name, CAST(row_number() OVER (ORDER BY product_name) AS BIGINT) AS product_fk
   FROM (SELECT DISTINCT product_name FROM order_lines WHERE product_name IS NOT NULL)),
 ca AS (SELECT category, CAST(row_number() OVER (ORDER BY category) AS BIGINT) AS category_fk

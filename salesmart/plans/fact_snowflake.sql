@@ -1,4 +1,4 @@
--- fact_snowflake: reference result in DuckDB over the stored tables.
+-- fact_snowflake: the same result in DuckDB SQL over the stored tables.
 WITH loc AS (
   SELECT CAST(row_number() OVER (ORDER BY city, state, country, continent) AS BIGINT) AS location_id,
          city, state, country, continent

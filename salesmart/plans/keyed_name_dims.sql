@@ -1,4 +1,4 @@
--- keyed_name_dims: reference result in DuckDB over the stored tables.
+-- keyed_name_dims: the same result in DuckDB SQL over the stored tables.
 SELECT 'product' AS dimension, CAST(row_number() OVER (ORDER BY product_name) AS BIGINT) AS id, product_name AS name
 FROM (SELECT DISTINCT product_name FROM order_lines WHERE product_name IS NOT NULL)
 UNION ALL

@@ -1,4 +1,4 @@
--- load_returns: reference result in DuckDB over the stored tables.
+-- load_returns: the same result in DuckDB SQL over the stored tables.
 WITH r AS (
   SELECT upper(regexp_replace(order_id, '^[ \r\n]+|[ \r\n]+$', '', 'g')) AS order_id,
          CASE lower(regexp_replace(returned, '^[ \r\n]+|[ \r\n]+$', '', 'g')) WHEN 'yes' THEN 2 WHEN 'no' THEN 1 END AS rank

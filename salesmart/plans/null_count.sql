@@ -1,4 +1,4 @@
--- null_count: reference result in DuckDB over the stored tables.
+-- null_count: the same result in DuckDB SQL over the stored tables.
 SELECT 'order_lines' AS table_name, 'row_id' AS column_name, CAST(count(*) FILTER (WHERE row_id IS NULL) AS BIGINT) AS null_count FROM order_lines
 UNION ALL
 SELECT 'order_lines' AS table_name, 'order_id' AS column_name, CAST(count(*) FILTER (WHERE order_id IS NULL) AS BIGINT) AS null_count FROM order_lines

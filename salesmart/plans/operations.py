@@ -1,4 +1,4 @@
-"""Operational reports on fulfilment and returns, beyond the original questions."""
+"""Operational reports on fulfilment and returns."""
 
 from __future__ import annotations
 

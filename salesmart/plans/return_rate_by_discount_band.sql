@@ -1,4 +1,4 @@
--- return_rate_by_discount_band: reference result in DuckDB over the stored tables.
+-- return_rate_by_discount_band: the same result in DuckDB SQL over the stored tables.
 WITH o AS (
   SELECT order_id, max(discount_perc) AS d FROM order_lines
   WHERE order_id IS NOT NULL GROUP BY order_id HAVING max(discount_perc) IS NOT NULL),

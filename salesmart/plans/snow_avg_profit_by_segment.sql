@@ -1,4 +1,4 @@
--- snow_avg_profit_by_segment: reference result in DuckDB over the stored tables.
+-- snow_avg_profit_by_segment: the same result in DuckDB SQL over the stored tables.
 WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
 stored AS (
   SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category

@@ -1,4 +1,4 @@
--- staging_quality_report: reference result in DuckDB over the stored tables.
+-- staging_quality_report: the same result in DuckDB SQL over the stored tables.
 SELECT 'null' AS rule, 'row_id' AS column_name, CAST(count(*) FILTER (WHERE row_id IS NULL) AS BIGINT) AS bad_rows FROM order_lines
 UNION ALL
 SELECT 'null' AS rule, 'order_id' AS column_name, CAST(count(*) FILTER (WHERE order_id IS NULL) AS BIGINT) AS bad_rows FROM order_lines

@@ -71,7 +71,7 @@ def monthly_revenue(lines: DataFrame, year: int = 2015) -> DataFrame:
 def best_margin(lines: DataFrame) -> DataFrame:
     """Sub-category with the best unweighted margin per unit: sum(unit profit) / sum(net unit).
 
-    Quantity plays no part, as in the original question.
+    Quantity plays no part.
     """
     unit_net = M.net_unit()
     unit_profit = unit_net - F.col("unit_manufacturing_cost") - F.col("unit_shipping_cost")
@@ -241,8 +241,8 @@ def multi_product_pct(lines: DataFrame) -> DataFrame:
 def shipping_outliers(lines: DataFrame, sigmas: float = 2.0) -> DataFrame:
     """Orders whose total shipping exceeds the line mean plus ``sigmas`` population deviations.
 
-    The threshold is a line-level statistic compared with order totals, as
-    the original question defines it. It is computed once as a scalar
+    The threshold is a line-level statistic compared with order totals by
+    design. It is computed once as a scalar
     subquery, not collected to the driver.
     """
     ship = M.shipping()

@@ -1,2 +1,2 @@
--- table_roundtrip: reference result in DuckDB over the stored tables.
+-- table_roundtrip: the same result in DuckDB SQL over the stored tables.
 SELECT * FROM order_lines

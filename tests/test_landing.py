@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import compare
-import landing_reference as LR
+import landing_rules as LR
 from salesmart import jobs
 from salesmart.plans import ingest as I
 from salesmart.sources.tables import ORDER_LINE_COLUMNS
