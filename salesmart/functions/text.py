@@ -35,12 +35,12 @@ def strip_space(c: Column) -> Column:
 def _accent_table() -> tuple[str, str]:
     """Precomposed letters of the Latin blocks mapped to their base letter.
 
-    Built from the Unicode decomposition of U+00C0..U+024F: a letter whose
-    canonical decomposition is an ASCII letter followed by combining marks
-    maps to that letter.
+    Built from the Unicode decomposition of U+00C0..U+024F and U+1E00..U+1EFF:
+    a letter whose canonical decomposition is an ASCII letter followed by
+    combining marks maps to that letter.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)
         if len(base) > 1 and base[0].isascii() and base[0].isalpha() \
