@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -35,6 +37,7 @@ def positioned(df: DataFrame, order_cols: Sequence[str | Column],
     position inside it. The result is checkpointed.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Rows equal on every ordering column get their input position as a last
     # key, so even a row repeated on a third of all lines spreads over ranges.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.plans.star_reports import order_products
+from salesmart.session import ensure_checkpoint_dir
 
 
 def _at_least(count_col, baskets: int, min_support: float):
@@ -29,6 +30,7 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.005) -> DataFrame
     Columns: items (sorted by code point), size, support_count. Each level
     is checkpointed, which keeps the plan of the next level short.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     basket = order_products(lines)
     baskets = basket.select(F.countDistinct("order_id")).first()[0]
     singles = (basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("support_count"))

@@ -24,6 +24,7 @@ from salesmart.plans import snow_reports as SR
 from salesmart.plans import snowflake as SF
 from salesmart.plans import star as S
 from salesmart.plans import star_reports as R
+from salesmart.session import ensure_checkpoint_dir
 
 STAR_TABLES = ["dim_location", "dim_product", "dim_category", "dim_sub_category",
                "fact_transaction"]
@@ -53,6 +54,7 @@ def build_star(spark: SparkSession, order_lines: DataFrame, out_dir: str) -> Dat
     with two parents go to ``key_violations``. The per-row_id versions are
     checkpointed once and feed both the fact and the rejects.
     """
+    ensure_checkpoint_dir(spark)
     log = CommitLog(spark, out_dir)
     run_id = new_run_id()
     versions = S.row_versions(order_lines).checkpoint()
@@ -196,6 +198,7 @@ def merge_snowflake_dimensions(spark: SparkSession, order_lines: DataFrame,
                                seed: dict[str, DataFrame], out_dir: str,
                                with_fact: bool) -> tuple[CommitLog, str, dict[str, DataFrame]]:
     """Insert-ignore the batch's new dimension rows (and optionally its fact lines); commit."""
+    ensure_checkpoint_dir(spark)
     log = CommitLog(spark, out_dir)
     _seeded(log, seed)
     existing = {t: log.read(t) for t in SNOW_TABLES}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import measures as M
 from salesmart.sources.returns import order_key, returned_keys
+from salesmart.session import ensure_checkpoint_dir
 
 FEATURES = ["lines", "units", "products", "mean_discount", "max_discount", "discounted_share",
             "log_gross", "first_class", "same_day", "ship_days", "missing_values"]
@@ -66,6 +67,7 @@ def return_risk_pipeline() -> Pipeline:
 
 def train_return_risk(order_lines: DataFrame, returns: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit on orders outside the held-out set; return the model and all labelled orders."""
+    ensure_checkpoint_dir(order_lines.sparkSession)
     data = labelled_orders(order_lines, returns).checkpoint()
     model = return_risk_pipeline().fit(data.where(~is_held_out(F.col("order_id"))))
     return model, data

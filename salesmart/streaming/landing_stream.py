@@ -28,6 +28,7 @@ from salesmart.functions import measures as M
 from salesmart.operators.commits import CommitLog, new_run_id
 from salesmart.sources import landing as L
 from salesmart.sources.tables import UPLOAD_LINE_SCHEMA
+from salesmart.session import ensure_checkpoint_dir
 
 
 def landed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -64,6 +65,7 @@ def accepted_lines(batch: DataFrame, registry: DataFrame | None) -> DataFrame:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Load one micro-batch of landed lines; a no-op if this batch was already committed."""
+    ensure_checkpoint_dir(spark)
     log = CommitLog(spark, out_dir)
     runs = log.runs()
     prefix = _batch_prefix(batch_id)
