@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import measures as M
 from salesmart.functions.text import money_text, money_text_of_ratio, percent_text, priority_label
+from salesmart.operators.pairs import pairs_within_groups
 from salesmart.sources.returns import order_key, returned_keys
 
 BANDS = ["Low", "Medium", "High"]
@@ -208,16 +209,13 @@ def order_products(lines: DataFrame) -> DataFrame:
 def product_pairs(lines: DataFrame) -> DataFrame:
     """Pairs of different products bought in the same order, counted once per order.
 
-    The baskets are deduplicated before the self-join, and the join keeps
-    only a < b, so each order emits each unordered pair once. All pairs are
-    kept: there is no minimum support. A very large order is a skewed join
-    key; adaptive execution splits such partitions.
+    Baskets are deduplicated first and each order emits each unordered pair
+    once (a < b). All pairs are kept: there is no minimum support. Orders
+    with very many products are split into blocks (see
+    ``operators.pairs``), so a huge order does not land in one task.
     """
-    basket = order_products(lines)
-    a = basket.select("order_id", F.col("product_id").alias("product_a"))
-    b = basket.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    return (pairs.groupBy("product_a", "product_b")
+    pairs = pairs_within_groups(order_products(lines), "order_id", "product_id")
+    return (pairs.groupBy(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"))
             .agg(F.count(F.lit(1)).alias("times_bought_together"))
             .orderBy(F.col("times_bought_together").desc(), "product_a", "product_b"))
 

@@ -54,3 +54,19 @@ def test_dense_ids_spread_identical_rows(spark, hot_lines):
 def test_top_products_with_a_hot_product(spark, hot_lines):
     top = R.top_products(S.star_lines(hot_lines)).collect()
     assert top[0].product_id == "HOT"
+
+
+def test_pairs_of_a_huge_order_match_a_plain_self_join(spark):
+    # Made-up baskets: one order with 60 products, blocked in tens, and small orders.
+    from salesmart.operators.pairs import pairs_within_groups
+
+    rows = [("big", f"P{i:02d}") for i in range(60)] + [(f"o{i}", f"P{j:02d}")
+                                                        for i in range(30) for j in (i, i + 1, 40)]
+    members = spark.createDataFrame(rows, "order_id string, product_id string").distinct()
+    got = sorted(tuple(r) for r in pairs_within_groups(members, "order_id", "product_id", block=10)
+                 .collect())
+    a = members.select("order_id", F.col("product_id").alias("x"))
+    b = members.select("order_id", F.col("product_id").alias("y"))
+    want = sorted(tuple(r) for r in a.join(b, "order_id").where(F.col("x") < F.col("y")).collect())
+    assert got == want
+    assert sum(1 for r in got if r[0] == "big") == 60 * 59 // 2
