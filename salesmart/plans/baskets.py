@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.pairs import blocked_join, with_blocks
 from salesmart.plans.star_reports import order_products
 from salesmart.session import ensure_checkpoint_dir
 
@@ -27,37 +28,46 @@ def _at_least(count_col, baskets: int, min_support: float):
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.005) -> DataFrame:
     """Every product set contained in at least ``min_support`` of all baskets.
 
-    Columns: items (sorted by code point), size, support_count. Each level
-    is checkpointed, which keeps the plan of the next level short.
+    Columns: items (sorted by code point), size, support_count. Level k+1
+    extends each frequent k-set an order holds with a frequent product of
+    the same order that sorts after its last item. The candidates of a level
+    are checkpointed once and feed both its counts and the next level. The
+    extension join is blocked (``operators.pairs``), so an order with very
+    many products spreads over many tasks.
     """
     ensure_checkpoint_dir(lines.sparkSession)
     basket = order_products(lines)
     baskets = basket.select(F.countDistinct("order_id")).first()[0]
     singles = (basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("support_count"))
-               .where(_at_least(F.col("support_count"), baskets, min_support)))
-    frequent = singles.select(F.array("product_id").alias("items"), F.lit(1).alias("size"),
-                              "support_count")
-    items = basket.join(singles.select("product_id"), "product_id", "left_semi").checkpoint()
+               .where(_at_least(F.col("support_count"), baskets, min_support))
+               .checkpoint())
+    levels = [singles.select(F.array("product_id").alias("items"), F.lit(1).alias("size"),
+                             "support_count")]
+    items = with_blocks(basket.join(singles.select("product_id"), "product_id", "left_semi"),
+                        "order_id").checkpoint()
+    ext = items.select("order_id", F.col("product_id").alias("next"), "_s")
     # Each row: one order and one frequent itemset it contains, with its largest item.
     holding = items.select("order_id", F.array("product_id").alias("items"),
-                           F.col("product_id").alias("last"))
+                           F.col("product_id").alias("last"), "_s")
     size = 1
     while True:
-        ext = items.select("order_id", F.col("product_id").alias("next"))
-        cand = (holding.join(ext, "order_id").where(F.col("next") > F.col("last"))
-                .select("order_id", F.concat("items", F.array("next")).alias("items"),
-                        F.col("next").alias("last")))
         size += 1
+        cand = (blocked_join(holding, ext, "order_id", F.col("items"), F.col("next"))
+                .where(F.col("next") > F.col("last"))
+                .select("order_id", F.concat("items", F.array("next")).alias("items"),
+                        F.col("next").alias("last"), "_s")
+                .checkpoint())
         level = (cand.groupBy("items").agg(F.count(F.lit(1)).alias("support_count"))
                  .where(_at_least(F.col("support_count"), baskets, min_support))
                  .checkpoint())
         if level.isEmpty():
             break
-        frequent = frequent.unionByName(level.select("items", F.lit(size).alias("size"),
-                                                     "support_count"))
-        holding = cand.join(level.select("items"), "items", "left_semi").checkpoint()
-    return frequent.select("items", F.col("size").cast("int"),
-                           F.col("support_count").cast("long"))
+        levels.append(level.select("items", F.lit(size).alias("size"), "support_count"))
+        holding = cand.join(level.select("items"), "items", "left_semi")
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out.select("items", F.col("size").cast("int"), F.col("support_count").cast("long"))
 
 
 def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float = 0.1) -> DataFrame:
