@@ -23,21 +23,22 @@ def clean_priority(order_lines: DataFrame) -> DataFrame:
                     "lines"))
 
 
-def canonicalize_locations(order_lines: DataFrame) -> DataFrame:
-    """One spelling per case-and-accent class of each place column.
-
-    The canonical value of a class is the value on the row with the smallest
-    row_id (ties: smallest value). Values are first reduced to one row per
-    (column, value) with their first row_id, so a place on a third of all
-    lines costs no more than any other before the class step.
+def canonical_spellings(df: DataFrame, columns: list[str], order_col: str = "row_id") -> DataFrame:
+    """One spelling per case-and-accent class of each named text column.
+
+    Output (column_name, value, canonical_value) for every distinct non-null
+    value. The canonical value of a class is the value on the row with the
+    smallest ``order_col`` (ties: smallest value). Values are first reduced
+    to one row per (column, value) with their first position, so a value on
+    a third of all rows costs no more than any other before the class step.
     """
-    stacked = order_lines.select(
-        "row_id",
+    stacked = df.select(
+        order_col,
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-                            for c in PLACE_COLUMNS])).alias("p"))
-    values = (stacked.select("row_id", "p.column_name", "p.value")
+                            for c in columns])).alias("p"))
+    values = (stacked.select(order_col, "p.column_name", "p.value")
               .where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.min("row_id").alias("first_row"))
+              .groupBy("column_name", "value").agg(F.min(order_col).alias("first_row"))
               .withColumn("class_key", fold_case_accents(F.col("value"))))
     canon = (values.groupBy("column_name", "class_key")
              .agg(F.min_by("value", F.struct("first_row", "value")).alias("canonical_value")))
@@ -45,6 +46,27 @@ def canonicalize_locations(order_lines: DataFrame) -> DataFrame:
             .select("column_name", "value", "canonical_value"))
 
 
+def apply_canonical_spellings(df: DataFrame, spellings: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace each named column's values by their canonical spelling.
+
+    One lookup join per column against that column's (small) spelling
+    table; values without an entry, nulls included, stay as they are.
+    """
+    out = df
+    for c in columns:
+        lookup = (spellings.where(F.col("column_name") == c)
+                  .select(F.col("value").alias(f"_v_{c}"), F.col("canonical_value").alias(f"_c_{c}")))
+        out = (out.join(lookup, out[c] == lookup[f"_v_{c}"], "left")
+               .withColumn(c, F.coalesce(F.col(f"_c_{c}"), F.col(c)))
+               .drop(f"_v_{c}", f"_c_{c}"))
+    return out.select(*df.columns)
+
+
+def canonicalize_locations(order_lines: DataFrame) -> DataFrame:
+    """One spelling per case-and-accent class of city, state, country and continent."""
+    return canonical_spellings(order_lines, PLACE_COLUMNS)
+
+
 def orphan_returns(returns: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Returns whose order id matches no staging order, ignoring case and surrounding blanks."""
     known = (order_lines.where(F.col("order_id").isNotNull())

@@ -42,3 +42,20 @@ def test_uncommitted_rows_stay_invisible(spark, scratch):
     log.append("t", spark.range(5), pending)
     assert log.read("t").count() == 3
     assert log.latest_run("test") == done
+
+
+def test_canonical_spellings_merge_case_and_accent_variants(spark):
+    # Made-up place names in several spellings.
+    from salesmart.plans.quality import apply_canonical_spellings, canonical_spellings
+
+    df = spark.createDataFrame(
+        [(3, "São Paulo", "SP"), (1, "SAO PAULO", "SP"), (2, "são paulo ", "sp"), (4, None, "SP")],
+        "row_id long, city string, state string")
+    spellings = canonical_spellings(df, ["city", "state"])
+    got = {(r.column_name, r.value): r.canonical_value for r in spellings.collect()}
+    assert got[("city", "São Paulo")] == "SAO PAULO"
+    assert got[("city", "são paulo ")] == "são paulo "  # the trailing blank counts
+    assert got[("state", "sp")] == "SP"
+    fixed = apply_canonical_spellings(df, spellings, ["city", "state"]).orderBy("row_id").collect()
+    assert [r.city for r in fixed] == ["SAO PAULO", "são paulo ", "SAO PAULO", None]
+    assert {r.state for r in fixed} == {"SP"}
