@@ -9,14 +9,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for large tables on a cluster. Shuffles start with many partitions
+# and adaptive execution merges them towards the advisory size, so one
+# setting serves small and very large inputs; scans split at 256 MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "salesmart") -> SparkSession:
+                  app_name: str = "salesmart", extra: dict[str, str] | None = None
+                  ) -> SparkSession:
     """Create or reuse a session with the settings the jobs are written for.
 
     Adaptive query execution stays on: it coalesces small shuffle partitions,
     converts joins to broadcast joins only after measuring the real size of
     the smaller side, and splits skewed join partitions (one product can hold
-    a large share of all lines).
+    a large share of all lines). Pass ``extra=CLUSTER_SETTINGS`` (or your own
+    values) for large tables on a cluster.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +45,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
