@@ -6,6 +6,8 @@ does not depend on how many distinct orders a month holds.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def approx_order_value_quantiles(star_lines: DataFrame, accuracy: int = 10_000)
         "order_value")
 
 
-def approx_top_products(order_lines: DataFrame, share: float = 0.01) -> DataFrame:
+def approx_top_products(order_lines: DataFrame, share: str = "0.01") -> DataFrame:
     """Heavy hitters: products on at least ``share`` of all lines, with their line counts.
 
     The counts are exact: a grouped count with map-side partial
@@ -50,7 +52,10 @@ def approx_top_products(order_lines: DataFrame, share: float = 0.01) -> DataFram
     shuffle, the same volume a per-task frequency sketch would send, and
     it makes the one-percent cut exact as well.
     """
+    frac = Fraction(share)
     rows = order_lines.where(F.col("product_id").isNotNull())
     total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("line_count"))
-    return counts.where(F.col("line_count") >= F.lit(share) * total)
+    # line_count >= share * total, compared in integers
+    return counts.where(F.col("line_count") * F.lit(frac.denominator)
+                        >= F.lit(frac.numerator) * total)
