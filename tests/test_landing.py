@@ -11,6 +11,7 @@ import compare
 import landing_rules as LR
 from salesmart import jobs
 from salesmart.plans import ingest as I
+from salesmart.sources.landing import REASONS
 from salesmart.sources.tables import ORDER_LINE_COLUMNS
 
 
@@ -87,6 +88,7 @@ def test_odd_lines_parse(spark):
         [(i, f, n, dt.datetime(2015, 2, 1), line) for i, f, n, line in rows],
         "line_id long, file_name string, line_no int, loaded_at timestamp, line string")
     reasons = {r.line_id: r.reason for r in I.type_violations(df).collect()}
+    assert set(reasons.values()) <= set(REASONS)
     assert reasons == {2: "no_row_id", 3: "bad_date", 4: "bad_number", 5: "bad_number",
                        6: "field_count", 7: "too_long"}
     staged = I.valid_staging_rows(df).collect()
