@@ -151,7 +151,7 @@ def snow_return_rate_by_category(order_lines: DataFrame, wh: dict[str, DataFrame
                                  returns: DataFrame) -> DataFrame:
     """Share of orders returned per product category, counting only returns flagged Yes."""
     products = resolved_products(order_lines, wh).select("product_id", "category")
-    pairs = (snowflake_lines(order_lines).select("order_id", "product_id").distinct()
+    pairs = (snowflake_lines(order_lines).select("order_id", "product_id")
              .join(products, "product_id").select("category", "order_id").distinct())
     return _snow_return_rate(pairs, returns, "category", "return_rate")
 

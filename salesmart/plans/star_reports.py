@@ -106,7 +106,7 @@ def return_rate_by_continent(lines: DataFrame, returns: DataFrame,
     the largest one seen for that city in all staging rows.
     """
     continents = locations.select("city", "continent")
-    pairs = (lines.select("city", "order_id").distinct()
+    pairs = (lines.select("city", "order_id")
              .join(continents, "city").select("continent", "order_id").distinct())
     return _return_rate(pairs, returns, "continent", "return_rate_pct", yes_only=False)
 
