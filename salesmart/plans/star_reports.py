@@ -266,15 +266,25 @@ def order_value_segments(lines: DataFrame) -> DataFrame:
 
 
 def value_segment_distribution(lines: DataFrame) -> DataFrame:
-    """Orders per value band and their share of all distinct orders, Low to High."""
-    orders = lines.select(F.countDistinct("order_id")).scalar()
-    banded = _order_values(lines).select(_band(F.col("v")).alias("value_segment"))
-    counts = banded.groupBy("value_segment").agg(F.count(F.lit(1)).alias("order_count"))
-    order = F.array_position(F.array(*[F.lit(b) for b in BANDS]), F.col("value_segment"))
-    return (counts.select("value_segment", "order_count",
-                          M.rounded_percent(F.col("order_count"), orders, precision=7)
-                          .alias("percentage_of_orders"))
-            .orderBy(order))
+    """Orders per value band and their share of all distinct orders, Low to High.
+
+    One global aggregation over the per-order values counts every band and
+    the distinct non-null order ids together (the null-id group is banded
+    but is no order id), so the lines are read and grouped once.
+    """
+    values = _order_values(lines).select("order_id", _band(F.col("v")).alias("band"))
+    totals = values.agg(*[F.count_if(F.col("band") == b).alias(b) for b in BANDS],
+                        F.count("order_id").alias("orders"))
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("rank"), F.lit(b).alias("value_segment"),
+                 F.col(b).alias("order_count"))
+        for i, b in enumerate(BANDS)]))
+    banded = totals.select("orders", rows.alias("r")).select("orders", "r.*")
+    return (banded.where(F.col("order_count") > 0)
+            .select("value_segment", F.col("order_count").cast("long"),
+                    M.rounded_percent(F.col("order_count"), F.col("orders"), precision=7)
+                    .alias("percentage_of_orders"), "rank")
+            .orderBy("rank").drop("rank"))
 
 
 def best_ship_mode_fmt(lines: DataFrame) -> DataFrame:
