@@ -94,8 +94,3 @@ def rounded_percent(part: Column, whole: Column, precision: int = 5) -> Column:
     whole_d = whole.cast("decimal(38,0)")
     hundredths = floor_div(F.lit(20000) * part_d + whole_d, F.lit(2) * whole_d)
     return F.when(whole != 0, (hundredths * HUNDREDTH()).cast(f"decimal({precision},2)"))
-
-
-def round_half_away(c: Column, places: int = 2) -> Column:
-    """Decimal rounding, half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(c, places)

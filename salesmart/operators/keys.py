@@ -70,18 +70,3 @@ def dense_ids(df: DataFrame, order_cols: Sequence[str | Column], id_col: str,
     return (numbered
             .withColumn(id_col, (F.col("_offset") + F.col("_local") + F.lit(start)).cast("long"))
             .drop("_range", "_local", "_offset"))
-
-
-def dense_rank_lookup(values: DataFrame, key_cols: Sequence[str], id_col: str,
-                      start: int = 1) -> DataFrame:
-    """Distinct non-null key tuples of ``values`` numbered in ascending key order."""
-    keys = values.select(*key_cols).where(
-        F.lit(True) if not key_cols else _all_not_null(key_cols)).distinct()
-    return dense_ids(keys, key_cols, id_col, start)
-
-
-def _all_not_null(cols: Sequence[str]) -> Column:
-    cond = F.col(cols[0]).isNotNull()
-    for c in cols[1:]:
-        cond = cond & F.col(c).isNotNull()
-    return cond
