@@ -13,12 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
-def ONE() -> Column:
+def one() -> Column:
+    """The decimal literal 1."""
     return F.lit(Decimal("1"))
 
 
-def HUNDREDTH() -> Column:
+def hundredth() -> Column:
     """The decimal literal 0.01; a Python float here would turn results into doubles."""
     return F.lit(Decimal("0.01"))
 
@@ -29,7 +29,7 @@ def col(c: str | Column) -> Column:
 
 def discount_factor(discount: str | Column = "discount_perc") -> Column:
     """1 - discount / 100."""
-    return ONE() - col(discount) * HUNDREDTH()
+    return one() - col(discount) * hundredth()
 
 
 def gross(quantity: str | Column = "quantity", price: str | Column = "unit_price") -> Column:
@@ -93,4 +93,4 @@ def rounded_percent(part: Column, whole: Column, precision: int = 5) -> Column:
     part_d = part.cast("decimal(38,0)")
     whole_d = whole.cast("decimal(38,0)")
     hundredths = floor_div(F.lit(20000) * part_d + whole_d, F.lit(2) * whole_d)
-    return F.when(whole != 0, (hundredths * HUNDREDTH()).cast(f"decimal({precision},2)"))
+    return F.when(whole != 0, (hundredths * hundredth()).cast(f"decimal({precision},2)"))

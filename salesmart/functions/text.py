@@ -7,7 +7,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import HUNDREDTH, floor_div
+from salesmart.functions.measures import floor_div, hundredth
 
 CR = "\r"
 LF = "\n"
@@ -81,7 +81,7 @@ def money_text_of_ratio(amount: Column, divisor: Column) -> Column:
     cents = (amount * F.lit(100)).cast("decimal(38,0)")
     mag = floor_div(F.lit(2) * F.abs(cents) + divisor, F.lit(2) * divisor)
     signed = F.when(cents < 0, -mag).otherwise(mag)
-    value = (signed * HUNDREDTH()).cast("decimal(38,2)")
+    value = (signed * hundredth()).cast("decimal(38,2)")
     return F.when((divisor != 0) & amount.isNotNull(), F.format_number(value, 2))
 
 

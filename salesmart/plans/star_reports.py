@@ -129,7 +129,7 @@ def exact_mean_2dp(amount_sum, n):
     cents = (amount_sum * F.lit(100)).cast("decimal(38,0)")
     mag = M.floor_div(F.lit(2) * F.abs(cents) + n, F.lit(2) * n)
     signed = F.when(cents < 0, -mag).otherwise(mag)
-    return F.when(n > 0, (signed * M.HUNDREDTH()))
+    return F.when(n > 0, (signed * M.hundredth()))
 
 
 def discount_volume(lines: DataFrame, limit: int = 25) -> DataFrame:
