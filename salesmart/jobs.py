@@ -62,8 +62,12 @@ def dim_sub_category(spark, tables_dir):
 
 
 def fact_star(spark, tables_dir):
-    """Star fact: one row per distinct, single-version staging line with all four keys present."""
-    return S.fact_star(order_lines(spark, tables_dir))
+    """Star fact: one row per distinct, single-version staging line with all four keys present.
+
+    The rows left out are written to a quarantine table first.
+    """
+    return B.fact_star_quarantined(spark, order_lines(spark, tables_dir),
+                                   fresh_dir(spark, "fact_star"))
 
 
 def key_violations(spark, tables_dir):

@@ -67,6 +67,19 @@ def build_star(spark: SparkSession, order_lines: DataFrame, out_dir: str) -> Dat
     return _counts(log, STAR_TABLES, run_id)
 
 
+def fact_star_quarantined(spark: SparkSession, order_lines: DataFrame, out_dir: str) -> DataFrame:
+    """The star fact, with the rows it leaves out written to ``out_dir/quarantine`` first.
+
+    Quarantined rows carry their reason: ``conflicting_row_id`` for every
+    version of a row_id seen with two different rows, ``null_key`` for a
+    line without city, product id, category or sub-category.
+    """
+    ensure_checkpoint_dir(spark)
+    versions = S.row_versions(order_lines).checkpoint()
+    S.star_rejects_of(order_lines, versions).write.parquet(f"{out_dir}/quarantine")
+    return S.star_lines_of(versions).select(*S.FACT_COLUMNS)
+
+
 def star_model(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The tables of the latest committed star build."""
     log = CommitLog(spark, out_dir)

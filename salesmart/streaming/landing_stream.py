@@ -7,12 +7,15 @@ validation as the batch load, and writes through a commit log:
 * ``staging`` and ``quarantine``: valid and rejected lines of the batch
 * ``processed_files``: the delivery accepted for each new file name
 * ``daily_partials``: per order day, the batch's line count and gross sum
+* ``daily_revenue``: the result table, per order day, as of this batch: the
+  previous committed result plus this batch's partials (one row per day,
+  so its size follows the calendar, not the lines)
 
 A batch's commit is its last write. If the query stops and restarts from
 its checkpoint, Spark replays the uncommitted batch; a batch already
 committed is recognized by its batch id and skipped, so nothing is lost or
-loaded twice. The running daily revenue is the sum of the committed
-partials per day: one small aggregate per batch, merged on read.
+counted twice, and a replayed batch starts again from the last committed
+result.
 
 A file delivered again later is ignored: only lines of the delivery first
 accepted for a file name pass, whether they arrive in one batch or several.
@@ -86,6 +89,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
                 .agg(F.count(F.lit(1)).alias("lines"),
                      F.sum(M.gross()).cast("decimal(38,2)").alias("gross_revenue")))
     log.append("daily_partials", partials, run_id)
+    previous = log.latest_run("stream_batch")
+    totals = partials if previous is None else \
+        log.read("daily_revenue", previous).unionByName(partials)
+    log.append("daily_revenue", _per_day(totals), run_id)
     log.commit(run_id, "stream_batch")
 
 
@@ -104,14 +111,23 @@ def staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return CommitLog(spark, out_dir).read("staging")
 
 
-def daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Running gross revenue and line count per order day over every committed batch."""
-    partials = CommitLog(spark, out_dir).read("daily_partials")
-    return (partials.groupBy("order_date")
+def _per_day(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("order_date")
             .agg(F.sum("lines").cast("long").alias("lines"),
                  F.sum("gross_revenue").cast("decimal(38,2)").alias("gross_revenue")))
 
 
+def daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The result table as of the latest committed batch: lines and gross revenue per order day."""
+    log = CommitLog(spark, out_dir)
+    return log.read("daily_revenue", log.latest_run("stream_batch"))
+
+
+def daily_revenue_from_partials(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The same figures summed from every committed batch's partial aggregates."""
+    return _per_day(CommitLog(spark, out_dir).read("daily_partials"))
+
+
 def run_to_completion(spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None,
                       files_per_batch: int | None = None) -> None:
     """Process every landed file in ``folder`` (matching ``file_glob``) and stop."""

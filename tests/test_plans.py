@@ -13,7 +13,7 @@ from salesmart import jobs
 WRITERS = {"build_star", "build_snowflake", "build_keyed", "merge_new_products", "run_star_reports",
            "run_snowflake_reports", "ingest_sales_files", "ingest_sales_stream",
            "streaming_daily_revenue", "load_returns", "staging_quality_report",
-           "return_risk_model", "table_roundtrip"}
+           "return_risk_model", "table_roundtrip", "fact_star"}
 
 READERS = sorted(name for name, fn in vars(jobs).items()
                  if inspect.isfunction(fn) and not name.startswith("_")
