@@ -552,3 +552,8 @@ def return_rate_by_discount_band(spark, tables_dir):
     """Share of orders returned by the largest discount on their lines."""
     return OP.return_rate_by_discount_band(order_lines(spark, tables_dir),
                                            returned_orders(spark, tables_dir))
+
+
+def canonical_city_revenue(spark, tables_dir):
+    """Gross revenue and orders per place after merging case and accent spelling variants."""
+    return OP.canonical_city_revenue(order_lines(spark, tables_dir))

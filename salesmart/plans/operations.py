@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import measures as M
+from salesmart.plans.quality import apply_canonical_spellings, canonical_spellings
+from salesmart.plans.star import star_lines
 from salesmart.sources.returns import order_key, returned_keys
 
 # Upper edges (inclusive, percent) of the discount bands; above the last is its own band.
@@ -52,3 +54,19 @@ def return_rate_by_discount_band(order_lines: DataFrame, returns: DataFrame) ->
                  F.count_if(F.col("is_returned")).alias("returned_orders"))
             .withColumn("return_rate_pct",
                         M.percent_of(F.col("returned_orders"), F.col("orders"))))
+
+
+def canonical_city_revenue(order_lines: DataFrame) -> DataFrame:
+    """Gross revenue and distinct orders per place, after merging spelling variants.
+
+    Star lines have their city, state and country replaced by the canonical
+    spelling of their case-and-accent class (see ``canonical_spellings``), so
+    'Lipéntá' and 'LIPENTA' count as one city. Columns: city, state,
+    country, gross_revenue, orders.
+    """
+    places = ["city", "state", "country"]
+    spellings = canonical_spellings(order_lines, places)
+    lines = apply_canonical_spellings(star_lines(order_lines), spellings, places)
+    return (lines.groupBy(*places)
+            .agg(M.exact_sum(M.gross(), 2).alias("gross_revenue"),
+                 F.countDistinct("order_id").alias("orders")))
