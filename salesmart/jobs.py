@@ -557,3 +557,8 @@ def return_rate_by_discount_band(spark, tables_dir):
 def canonical_city_revenue(spark, tables_dir):
     """Gross revenue and orders per place after merging case and accent spelling variants."""
     return OP.canonical_city_revenue(order_lines(spark, tables_dir))
+
+
+def snowflake_price_drift(spark, tables_dir):
+    """Per product: stored snowflake price against the mean price of its lines."""
+    return OP.snowflake_price_drift(order_lines(spark, tables_dir), _wh(spark, tables_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import measures as M
 from salesmart.plans.quality import apply_canonical_spellings, canonical_spellings
+from salesmart.plans.snowflake import resolved_products
 from salesmart.plans.star import star_lines
 from salesmart.sources.returns import order_key, returned_keys
 
@@ -70,3 +71,28 @@ def canonical_city_revenue(order_lines: DataFrame) -> DataFrame:
     return (lines.groupBy(*places)
             .agg(M.exact_sum(M.gross(), 2).alias("gross_revenue"),
                  F.countDistinct("order_id").alias("orders")))
+
+
+def snowflake_price_drift(order_lines: DataFrame, wh: dict[str, DataFrame]) -> DataFrame:
+    """How far each product's line prices moved from the single price the snowflake model keeps.
+
+    The stored price is the product's price in the snowflake model (the
+    stored product table, else its first categorized line). Lines with a
+    price are summed per product before the join with the products, so the
+    join input is one row per product. Columns: product_id, product_name,
+    stored_price, lines, mean_line_price, drift_pct (100 * (mean - stored) /
+    stored, null for a zero or missing stored price).
+    """
+    per_product = (order_lines.where(F.col("product_id").isNotNull()
+                                     & F.col("unit_price").isNotNull())
+                   .groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("unit_price").alias("_s")))
+    products = resolved_products(order_lines, wh).select(
+        "product_id", "product_name", F.col("unit_price").alias("stored_price"))
+    mean = M.ratio(F.col("_s"), F.col("lines"))
+    stored = F.col("stored_price").cast("double")
+    return (per_product.join(products, "product_id")
+            .select("product_id", "product_name", "stored_price", "lines",
+                    mean.alias("mean_line_price"),
+                    F.when(F.col("stored_price") != 0,
+                           F.lit(100.0) * (mean - stored) / stored).alias("drift_pct")))
