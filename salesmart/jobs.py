@@ -494,8 +494,8 @@ def frequent_itemsets(spark, tables_dir):
 
 def association_rules(spark, tables_dir):
     """Recommendation rules from frequent itemsets with confidence, lift and support."""
-    lines = _star(spark, tables_dir)
-    return BK.association_rules(BK.frequent_itemsets(lines), BK.basket_count(lines))
+    itemsets, baskets = BK.itemsets_and_baskets(_star(spark, tables_dir))
+    return BK.association_rules(itemsets, baskets)
 
 
 def return_risk_model(spark, tables_dir):

@@ -35,8 +35,13 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.005) -> DataFrame
     extension join is blocked (``operators.pairs``), so an order with very
     many products spreads over many tasks.
     """
+    return itemsets_and_baskets(lines, min_support)[0]
+
+
+def itemsets_and_baskets(lines: DataFrame, min_support: float = 0.005) -> tuple[DataFrame, int]:
+    """Frequent itemsets (see ``frequent_itemsets``) and the number of baskets B."""
     ensure_checkpoint_dir(lines.sparkSession)
-    basket = order_products(lines)
+    basket = order_products(lines).checkpoint()
     baskets = basket.select(F.countDistinct("order_id")).first()[0]
     singles = (basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("support_count"))
                .where(_at_least(F.col("support_count"), baskets, min_support))
@@ -67,7 +72,8 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.005) -> DataFrame
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)
-    return out.select("items", F.col("size").cast("int"), F.col("support_count").cast("long"))
+    return (out.select("items", F.col("size").cast("int"), F.col("support_count").cast("long")),
+            baskets)
 
 
 def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float = 0.1) -> DataFrame:
@@ -91,7 +97,3 @@ def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float =
             .select("antecedent", "consequent", "confidence",
                     (F.col("confidence") / (F.col("y").cast("double") / b)).alias("lift"),
                     (F.col("s").cast("double") / b).alias("support")))
-
-
-def basket_count(lines: DataFrame) -> int:
-    return order_products(lines).select(F.countDistinct("order_id")).first()[0]
