@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def new_run_id() -> str:
@@ -55,6 +56,13 @@ class CommitLog:
             F.current_timestamp().alias("committed_at"),
         ).write.mode("append").parquet(f"{self.root}/_runs")
 
+    def read_or_empty(self, table: str, schema: StructType, run_id: str | None = None) -> DataFrame:
+        """Like ``read``, but an empty table with ``schema`` when nothing was committed."""
+        rows = self.read(table, run_id) if (run_id is not None or self.runs() is not None) else None
+        if rows is None:
+            return self.spark.createDataFrame([], schema)
+        return rows
+
     def read_with_runs(self, table: str) -> DataFrame | None:
         """Rows of ``table`` from every committed run, with their run_id."""
         rows = self._read(f"{self.root}/{table}")

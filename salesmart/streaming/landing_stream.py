@@ -25,12 +25,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions import measures as M
 from salesmart.operators.commits import CommitLog, new_run_id
 from salesmart.sources import landing as L
-from salesmart.sources.tables import UPLOAD_LINE_SCHEMA
+from salesmart.sources.tables import ORDER_LINE_SCHEMA, UPLOAD_LINE_SCHEMA
+
+DAILY_REVENUE_SCHEMA = T.StructType([
+    T.StructField("order_date", T.DateType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("gross_revenue", T.DecimalType(38, 2)),
+])
 from salesmart.session import ensure_checkpoint_dir
 
 
@@ -108,7 +115,7 @@ def start_ingest(spark: SparkSession, stream: DataFrame, out_dir: str,
 
 def staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """All committed staging rows the stream has loaded."""
-    return CommitLog(spark, out_dir).read("staging")
+    return CommitLog(spark, out_dir).read_or_empty("staging", ORDER_LINE_SCHEMA)
 
 
 def _per_day(rows: DataFrame) -> DataFrame:
@@ -120,7 +127,10 @@ def _per_day(rows: DataFrame) -> DataFrame:
 def daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The result table as of the latest committed batch: lines and gross revenue per order day."""
     log = CommitLog(spark, out_dir)
-    return log.read("daily_revenue", log.latest_run("stream_batch"))
+    latest = log.latest_run("stream_batch")
+    if latest is None:
+        return spark.createDataFrame([], DAILY_REVENUE_SCHEMA)
+    return log.read_or_empty("daily_revenue", DAILY_REVENUE_SCHEMA, latest)
 
 
 def daily_revenue_from_partials(spark: SparkSession, out_dir: str) -> DataFrame:
