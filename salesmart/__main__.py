@@ -17,12 +17,14 @@ from salesmart.session import build_session
 
 
 def job_names() -> list[str]:
+    """Names of all jobs in ``salesmart.jobs``."""
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and not name.startswith("_")
                   and fn.__module__ == jobs.__name__)
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the job named on the command line."""
     parser = argparse.ArgumentParser(prog="python -m salesmart", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=job_names(), metavar="JOB", help="job name, see --list")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet files")

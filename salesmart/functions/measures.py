@@ -24,6 +24,7 @@ def hundredth() -> Column:
 
 
 def col(c: str | Column) -> Column:
+    """A column given by name or as a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

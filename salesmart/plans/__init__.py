@@ -13,4 +13,5 @@ def duckdb_sql(name: str) -> str:
 
 
 def duckdb_sql_names() -> list[str]:
+    """Names of the jobs that have a DuckDB statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -58,6 +58,7 @@ def is_held_out(order_id) -> F.Column:
 
 
 def return_risk_pipeline() -> Pipeline:
+    """Feature vector, scaling and a logistic regression on the return label."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),

@@ -21,6 +21,7 @@ FACT_COLUMNS = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "c
 
 
 def _keys_present() -> Column:
+    """City, product id, category and sub-category all present."""
     cond = F.lit(True)
     for c in STAR_KEYS:
         cond = cond & F.col(c).isNotNull()
@@ -57,6 +58,7 @@ def star_lines_of(versions: DataFrame) -> DataFrame:
 
 
 def conflicting_row_ids(versions: DataFrame) -> DataFrame:
+    """Row ids seen with at least two different rows."""
     return versions.where(~F.col("lo").eqNullSafe(F.col("hi"))).select("row_id")
 
 

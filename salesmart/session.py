@@ -84,4 +84,5 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the stored table ``name`` in ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")

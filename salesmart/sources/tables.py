@@ -71,14 +71,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed staging: one row per order line."""
     return read_table(spark, tables_dir, "order_lines")
 
 
 def returned_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The returns file: a flag per reported order."""
     return read_table(spark, tables_dir, "returned_orders")
 
 
 def upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed CSV files, one row per physical line."""
     return read_table(spark, tables_dir, "upload_lines")
 
 
