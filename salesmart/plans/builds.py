@@ -305,11 +305,12 @@ def build_keyed(spark: SparkSession, order_lines: DataFrame, out_dir: str) -> Da
     """Write the four lookups and the fact with stored profit; return written row counts."""
     log = CommitLog(spark, out_dir)
     run_id = new_run_id()
+    names = K.keyed_name_dims(order_lines)
     tables = {
-        "dim_product": K.name_lookup(order_lines, "product_name", "product_id", "product_name"),
-        "dim_category": K.name_lookup(order_lines, "category", "category_id", "category_name"),
-        "dim_sub_category": K.name_lookup(order_lines, "sub_category", "sub_category_id",
-                                          "sub_category_name"),
+        "dim_product": K.lookup(names, "product", "product_id", "product_name"),
+        "dim_category": K.lookup(names, "category", "category_id", "category_name"),
+        "dim_sub_category": K.lookup(names, "sub_category", "sub_category_id",
+                                     "sub_category_name"),
         "dim_region": K.keyed_dim_region(order_lines),
         "fact_transaction": K.fact_keyed(order_lines),
     }
