@@ -55,21 +55,22 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``. A local session without the setting
-    gets a fresh temporary folder, which is then registered as the
-    checkpoint folder; a cluster session without it is an error, since a
-    machine-local folder is not visible to the executors.
+    Read from ``spark.checkpoint.dir``, else the folder the context already
+    checkpoints into. A local session with neither gets a fresh temporary
+    folder, registered as its checkpoint folder; a cluster session with
+    neither is an error, since a machine-local folder is not visible to the
+    executors.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if context_dir:
+        return context_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="salesmart-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -18,11 +18,9 @@ def spark():
     from salesmart.session import build_session
 
     session = build_session("local[8]", shuffle_partitions=8, app_name="salesmart-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="salesmart-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
     if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        configured = session.conf.get("spark.checkpoint.dir", None)
+        session.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="salesmart-tests-"))
     yield session
 
 
