@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.llm import html_text, mixing, packing, quality
+from salesmart.llm import (
+    html_text, line_dedup, mixing, ngram_join, packing, passages, quality, secrets, toxicity)
 from salesmart.sources.tables import read_table
 
 
@@ -37,3 +38,30 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_pages(read_table(spark, tables_dir, "pages"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document that repeat an earlier line, exactly or within two edits."""
+    return line_dedup.line_report(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near duplicates of each document."""
+    return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of secrets in each document."""
+    return secrets.find_secrets(read_table(spark, tables_dir, "documents")).drop("base_spans")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that are left without passages seen earlier."""
+    return passages.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document by the classifier chain."""
+    docs = read_table(spark, tables_dir, "documents")
+    labelled = toxicity.labelled_rows(docs, read_table(spark, tables_dir, "labels"))
+    return toxicity.with_toxicity(docs, labelled).select("doc_id", "p_junk", "p_toxic", "toxic")
