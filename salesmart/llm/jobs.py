@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.llm import (
-    html_text, line_dedup, mixing, ngram_join, packing, passages, quality, secrets, toxicity)
+    html_text, line_dedup, mixing, neighbours, ngram_join, packing, passages, quality, secrets,
+    toxicity)
 from salesmart.sources.tables import read_table
 
 
@@ -65,3 +66,9 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     labelled = toxicity.labelled_rows(docs, read_table(spark, tables_dir, "labels"))
     return toxicity.with_toxicity(docs, labelled).select("doc_id", "p_junk", "p_toxic", "toxic")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0").select("vec_id"))

@@ -29,6 +29,11 @@ RIDGE = 0.2
 BEGINNINGS = (5, 7)
 
 
+def _beginnings(words: Column, length: int) -> Column:
+    return F.transform(F.filter(words, lambda w: F.length(w) > length),
+                       lambda w: F.concat(F.substring(w, 1, length), F.lit("-")))
+
+
 def tokens(text: str) -> Column:
     """Distinct lower-case words, beginnings of long words, and runs of other signs.
 
@@ -36,9 +41,7 @@ def tokens(text: str) -> Column:
     """
     found = F.array_distinct(F.regexp_extract_all(
         F.lower(whole(text)), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), F.lit(0)))
-    starts = [F.transform(F.filter(found, lambda w, n=n: F.length(w) > n),
-                          lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("-")))
-              for n in BEGINNINGS]
+    starts = [_beginnings(found, n) for n in BEGINNINGS]
     return F.array_distinct(F.concat(found, *starts))
 
 
