@@ -33,17 +33,17 @@ def strip_space(c: Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Precomposed letters of the Latin blocks mapped to their base letter.
+    """Precomposed letters of every script mapped to their base letter.
 
-    Built from the Unicode decomposition of U+00C0..U+024F and U+1E00..U+1EFF:
-    a letter whose canonical decomposition is an ASCII letter followed by
-    combining marks maps to that letter.
+    Built from the Unicode decomposition of the basic plane: a letter whose
+    canonical decomposition is one letter followed by combining marks maps to
+    that letter.
     """
     src, dst = [], []
-    for cp in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
+    for cp in [*range(0x00C0, 0xD800), *range(0xF900, 0xFFFE)]:
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)
-        if len(base) > 1 and base[0].isascii() and base[0].isalpha() \
+        if len(base) > 1 and base[0].isalpha() \
                 and all(unicodedata.combining(m) for m in base[1:]):
             src.append(ch)
             dst.append(base[0])
@@ -60,7 +60,8 @@ def fold_case_accents(c: Column) -> Column:
     combining marks are dropped, and the result is lower-cased. Blanks and
     every other character still count.
     """
-    return F.lower(F.regexp_replace(F.translate(c, _ACCENTED, _BASE), r"\p{M}+", ""))
+    bare = F.regexp_replace(F.translate(c, _ACCENTED, _BASE), r"\p{M}+", "")
+    return F.translate(F.lower(bare), "ς", "σ")  # a capital sigma may end a word
 
 
 def money_text(value: Column) -> Column:

@@ -22,7 +22,7 @@ from salesmart.plans import snow_reports as SR
 from salesmart.plans import snowflake as SF
 from salesmart.plans import star as S
 from salesmart.plans import star_reports as R
-from salesmart.session import fresh_dir
+from salesmart.session import fresh_dir, table_path
 from salesmart.streaming import landing_stream as ST
 from salesmart.sources.returns import clean_returns
 from salesmart.sources.csv_files import store_table
@@ -456,7 +456,8 @@ def run_snowflake_reports(spark, tables_dir):
 
 def _stream_landed(spark, tables_dir):
     out = fresh_dir(spark, "stream")
-    ST.run_to_completion(spark, tables_dir, out, file_glob="upload_lines.parquet")
+    # The table is one file or a folder of part files; the pattern reads both.
+    ST.run_to_completion(spark, f"{table_path(tables_dir, 'upload_lines')}*", out)
     return out
 
 

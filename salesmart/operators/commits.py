@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,7 +33,11 @@ class CommitLog:
     def _read(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except Exception:  # a table no committed run has written yet
+        except AnalysisException as failure:
+            # No run has written the table yet. Any other failure must stop the
+            # run: taking it for an empty table would load everything again.
+            if failure.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def runs(self) -> DataFrame | None:

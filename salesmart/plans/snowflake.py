@@ -121,8 +121,8 @@ def fact_snowflake(order_lines: DataFrame) -> DataFrame:
     """Every complete-place line with a transaction id and its full-grain location id."""
     lines = snowflake_lines(order_lines)
     locations = dim_location_full(order_lines)
-    numbered = dense_ids(lines, transaction_order(), "transaction_id")
-    return (numbered.join(locations, PLACE)
+    placed = lines.join(locations, PLACE)
+    return (dense_ids(placed, transaction_order(), "transaction_id")
             .select("transaction_id", "order_id", "order_date", "ship_date", "ship_mode",
                     "order_priority", "customer_segment", "location_id", "product_id",
                     "quantity", "discount_perc", "unit_shipping_cost"))
@@ -165,8 +165,8 @@ def fact_snowflake_city(order_lines: DataFrame) -> DataFrame:
     """
     lines = snowflake_lines(order_lines)
     locations = snow_dim_location(order_lines)
-    numbered = dense_ids(lines, transaction_order(), "transaction_id")
-    return (numbered.join(locations, PLACE)
+    placed = lines.join(locations, PLACE)
+    return (dense_ids(placed, transaction_order(), "transaction_id")
             .select("transaction_id", "order_id", "order_date", "ship_date", "ship_mode",
                     "order_priority", "customer_segment", "location_id", "product_id",
                     "quantity", "discount_perc", "unit_shipping_cost"))

@@ -48,8 +48,19 @@ def _single_version(versions: DataFrame) -> DataFrame:
 
 
 def star_lines(order_lines: DataFrame) -> DataFrame:
-    """The rows the star fact holds: single-version row_ids with all four keys present."""
-    return star_lines_of(row_versions(order_lines))
+    """The rows the star fact holds: single-version row_ids with all four keys present.
+
+    Few row_ids occur more than once. Counting them reads one column, and the
+    lines that occur once pass with only the columns a report needs; whole
+    rows are compared for the repeated row_ids alone.
+    """
+    repeated = (order_lines.groupBy(F.col("row_id").alias("_repeated"))
+                .agg(F.count(F.lit(1)).alias("_lines")).where("_lines > 1").select("_repeated"))
+    same_id = F.col("row_id").eqNullSafe(F.col("_repeated"))
+    once = (order_lines.where(_keys_present()).join(repeated, same_id, "left_anti")
+            .select(*ORDER_LINE_COLUMNS))
+    again = row_versions(order_lines.join(repeated, same_id, "left_semi"))
+    return once.unionByName(star_lines_of(again))
 
 
 def star_lines_of(versions: DataFrame) -> DataFrame:

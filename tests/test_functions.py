@@ -39,6 +39,13 @@ def test_labels_and_folding(spark):
     assert [r[0] for r in folded] == ["lipenta", "lipenta", "angstrom"]
 
 
+def test_accents_fold_in_every_script(spark):
+    pairs = [("Αθήνα", "ΑΘΗΝΑ"), ("Ёлка", "елка"), ("Ǿrsted", "ørsted"), ("Πόλις", "ΠΟΛΙΣ")]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(
+        fold_case_accents(F.col("a")), fold_case_accents(F.col("b"))).collect()
+    assert all(a == b for a, b in rows)
+
+
 def test_empty_and_null_inputs(spark):
     empty = spark.createDataFrame([], ORDER_LINE_SCHEMA)
     assert R.gross_revenue(empty).first()[0] is None

@@ -96,3 +96,21 @@ def test_odd_lines_parse(spark):
     assert staged[0].product_name == 'Pad, 5" ruled'
     assert staged[0].order_priority == "High\r"
     assert str(staged[0].discount_perc) == "12.50"
+
+
+def test_numbers_out_of_range_and_stray_carriage_returns(spark):
+    # Made-up lines: large discounts, a CR inside a number, two CRs at the end.
+    from salesmart.sources import landing as L
+
+    def line(discount="40", quantity="2", end=""):
+        return (f"7,SO-1,1/2/2014,1/3/2014,Standard Class,Consumer,Elvor,Penta,Marzuia,Asia,P-1,"
+                f"Office,Paper,Copy paper,{quantity},7.49,{discount},4.02,0.50,High{end}")
+
+    texts = [line(), line("1000"), line("5000"), line("100"), line(quantity="2\r"), line(end="\r\r")]
+    rows = spark.createDataFrame([(i, "f", 2, None, t) for i, t in enumerate(texts)],
+                                 "line_id long, file_name string, line_no int, loaded_at timestamp, line string")
+    checked = L.checked(rows)
+    reasons = [r.reason for r in checked.orderBy("line_id").collect()]
+    assert reasons == [None, "bad_number", "bad_number", None, "bad_number", None]
+    last = L.typed_rows(checked.where("line_id = 5")).first()
+    assert last.order_priority == "High\r\r"
