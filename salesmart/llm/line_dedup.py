@@ -53,9 +53,20 @@ def _probe_keys(edits: int) -> Column:
 
 
 def _parity() -> Column:
-    """One bit for each of 64 character classes: whether the line holds an odd number of them."""
-    return F.aggregate(F.split("line", ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c).bitwiseAND(F.lit(63)))))
+    """One bit for each character class: whether the line holds an odd number of them.
+
+    The frequent letters are counted by native replacement; only characters
+    beyond ASCII are looked at one by one.
+    """
+    size = F.octet_length("line")
+    bits = F.lit(0).cast("long")
+    for k, letter in enumerate("etaoinsrhldcumpgbfvy"):
+        odd = (size - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))).bitwiseAND(F.lit(1))
+        bits = bits.bitwiseOR(F.shiftleft(odd.cast("long"), k))
+    others = F.split(F.regexp_replace("line", r"[\x00-\x7F]+", ""), "")
+    return F.aggregate(F.filter(others, lambda c: c != ""), bits, lambda bits, c: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"),
+                        F.ascii(c).bitwiseAND(F.lit(31)) + F.lit(32))))
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -63,7 +74,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
     ``lines`` is a stored table of distinct (code, line).
     """
-    coded = lines.withColumn("parity", _parity())
+    coded = stored(lines.withColumn("parity", _parity()), "line-parities")
     index = coded.select(F.explode(_index_keys(edits)).alias("key"), F.col("code").alias("other"),
                          F.col("parity").alias("other_parity"))
     probes = coded.select(F.explode(_probe_keys(edits)).alias("key"), "code", "parity")
