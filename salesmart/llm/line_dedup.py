@@ -53,16 +53,18 @@ def _probe_keys(edits: int) -> Column:
 
 
 def _parity() -> Column:
-    """One bit for each character class: whether the line holds an odd number of them.
+    """Bits of the character counts, of which one edit changes at most two.
 
-    The frequent letters are counted by native replacement; only characters
-    beyond ASCII are looked at one by one.
+    The counts of frequent letters modulo 4 are in Gray code, so one letter
+    more or less flips one bit. They come from native replacement; only
+    characters beyond ASCII are looked at one by one, for odd or even counts.
     """
     size = F.octet_length("line")
     bits = F.lit(0).cast("long")
-    for k, letter in enumerate("etaoinsrhldcumpgbfvy"):
-        odd = (size - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))).bitwiseAND(F.lit(1))
-        bits = bits.bitwiseOR(F.shiftleft(odd.cast("long"), k))
+    for k, letter in enumerate("etaoinsrhldcumpg"):
+        count = (size - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))).bitwiseAND(3)
+        gray = count.bitwiseXOR(F.shiftright(count, 1))
+        bits = bits.bitwiseOR(F.shiftleft(gray.cast("long"), 2 * k))
     others = F.split(F.regexp_replace("line", r"[\x00-\x7F]+", ""), "")
     return F.aggregate(F.filter(others, lambda c: c != ""), bits, lambda bits, c: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"),
@@ -72,19 +74,20 @@ def _parity() -> Column:
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """(code, other) for every two distinct lines within ``edits`` edits of each other.
 
-    ``lines`` is a stored table of distinct (code, line).
+    ``lines`` is a stored table of distinct (code, line), best with their
+    ``parity`` already computed.
     """
-    coded = stored(lines.withColumn("parity", _parity()), "line-parities")
+    coded = lines if "parity" in lines.columns else lines.withColumn("parity", _parity())
     index = coded.select(F.explode(_index_keys(edits)).alias("key"), F.col("code").alias("other"),
                          F.col("parity").alias("other_parity"))
     probes = coded.select(F.explode(_probe_keys(edits)).alias("key"), "code", "parity")
-    # One edit changes at most two parities.
+    # One edit changes at most two bits.
     near = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * edits
     pairs = stored(index.join(probes, "key").where(near & (F.col("code") != F.col("other")))
                    .select(F.greatest("code", "other").alias("code"),
                            F.least("code", "other").alias("other")).distinct(), "line-pairs")
     needed = pairs.select("code").union(pairs.select("other")).distinct()
-    texts = stored(lines.join(bounded_broadcast(needed), "code"), "line-texts")
+    texts = stored(lines.select("code", "line").join(bounded_broadcast(needed), "code"), "line-texts")
     compared = (pairs.join(texts, "code").join(
         texts.select(F.col("code").alias("other"), F.col("line").alias("other_line")), "other"))
     return compared.where(F.levenshtein("line", "other_line", edits) >= 0).select("code", "other")
@@ -101,8 +104,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     """
     occurrences = text_lines(docs, min_chars)
     distinct = stored(occurrences.groupBy("code").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("line").alias("line")), "lines")
-    links = stored(similar_lines(distinct.select("code", "line"), edits), "line-links")
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("line").alias("line")).withColumn(
+            "parity", _parity()), "lines")
+    links = stored(similar_lines(distinct.drop("first"), edits), "line-links")
     both = links.union(links.select("other", "code"))
     firsts = distinct.select("code", "first")
     earlier = (both.join(firsts, "code")
