@@ -18,11 +18,12 @@ from salesmart.plans import operations as OP
 from salesmart.plans import ingest as I
 from salesmart.plans import keyed as K
 from salesmart.plans import quality as Q
+from salesmart.plans import sales_analysis as SA
 from salesmart.plans import snow_reports as SR
 from salesmart.plans import snowflake as SF
 from salesmart.plans import star as S
 from salesmart.plans import star_reports as R
-from salesmart.session import fresh_dir, table_path
+from salesmart.session import fresh_dir, shared_dir, table_path
 from salesmart.streaming import landing_stream as ST
 from salesmart.sources.returns import clean_returns
 from salesmart.sources.csv_files import store_table
@@ -563,3 +564,43 @@ def canonical_city_revenue(spark, tables_dir):
 def snowflake_price_drift(spark, tables_dir):
     """Per product: stored snowflake price against the mean price of its lines."""
     return OP.snowflake_price_drift(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+# Analyses of the star model
+
+def category_growth(spark, tables_dir):
+    """Year-over-year growth of net revenue per category."""
+    return SA.category_growth(_star(spark, tables_dir))
+
+
+def discount_correlation(spark, tables_dir):
+    """Whether deeper discounts go with more units sold, per category."""
+    return SA.discount_correlation(_star(spark, tables_dir))
+
+
+def returned_revenue(spark, tables_dir):
+    """Net revenue per category and month, and the part of it in returned orders."""
+    return SA.returned_revenue(_star(spark, tables_dir), returned_orders(spark, tables_dir))
+
+
+def sales_cube(spark, tables_dir):
+    """Sales figures with all subtotals by year, continent, category and customer segment."""
+    return SA.star_sales_cube(order_lines(spark, tables_dir))
+
+
+def compare_models(spark, tables_dir):
+    """Lines and money per order year in the star, snowflake and keyed models."""
+    return SA.compare_models(order_lines(spark, tables_dir), _wh(spark, tables_dir))
+
+
+def annual_star_reports(spark, tables_dir):
+    """Every star report for 2015 from the stored star model, built first if it is missing."""
+    model = B.stored_star(spark, order_lines(spark, tables_dir), shared_dir(spark))
+    return B.annual_star_reports(model, returned_orders(spark, tables_dir))
+
+
+def canonical_star_reports(spark, tables_dir):
+    """Every star report after merging case and accent variants of place names."""
+    return B.canonical_star_reports(spark, order_lines(spark, tables_dir),
+                                    returned_orders(spark, tables_dir),
+                                    fresh_dir(spark, "canonical_star"))

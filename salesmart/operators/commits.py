@@ -51,9 +51,10 @@ class CommitLog:
         row = runs.where(F.col("kind") == kind).agg(F.max("run_id")).first()
         return row[0] if row else None
 
-    def append(self, table: str, df: DataFrame, run_id: str) -> None:
+    def append(self, table: str, df: DataFrame, run_id: str, partition_by: tuple[str, ...] = ()
+               ) -> None:
         (df.withColumn("run_id", F.lit(run_id))
-         .write.mode("append").partitionBy("run_id").parquet(f"{self.root}/{table}"))
+         .write.mode("append").partitionBy("run_id", *partition_by).parquet(f"{self.root}/{table}"))
 
     def commit(self, run_id: str, kind: str) -> None:
         self.spark.range(1).select(

@@ -24,6 +24,8 @@ from salesmart.plans import snow_reports as SR
 from salesmart.plans import snowflake as SF
 from salesmart.plans import star as S
 from salesmart.plans import star_reports as R
+from salesmart.plans.quality import (
+    PLACE_COLUMNS, apply_canonical_spellings, canonicalize_locations)
 from salesmart.session import ensure_checkpoint_dir
 
 STAR_TABLES = ["dim_location", "dim_product", "dim_category", "dim_sub_category",
@@ -52,7 +54,8 @@ def build_star(spark: SparkSession, order_lines: DataFrame, out_dir: str) -> Dat
     Rows left out of the fact (a row_id with two versions, or a null key)
     go to ``star_rejects``; product ids with two names and sub-categories
     with two parents go to ``key_violations``. The per-row_id versions are
-    checkpointed once and feed both the fact and the rejects.
+    checkpointed once and feed both the fact and the rejects. The fact is
+    partitioned by ``order_year``, so a report on one year reads only its files.
     """
     ensure_checkpoint_dir(spark)
     log = CommitLog(spark, out_dir)
@@ -61,8 +64,11 @@ def build_star(spark: SparkSession, order_lines: DataFrame, out_dir: str) -> Dat
     log.append("star_rejects", S.star_rejects_of(order_lines, versions), run_id)
     log.append("key_violations", S.key_violations(order_lines), run_id)
     tables = S.star_tables(order_lines, S.star_lines_of(versions))
-    for name in STAR_TABLES:
+    for name in STAR_TABLES[:-1]:
         log.append(name, tables[name], run_id)
+    log.append("fact_transaction",
+               tables["fact_transaction"].withColumn("order_year", F.year("order_date")),
+               run_id, ("order_year",))
     log.commit(run_id, "star")
     return _counts(log, STAR_TABLES, run_id)
 
@@ -89,16 +95,16 @@ def star_model(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {t: log.read(t, run_id) for t in STAR_TABLES}
 
 
-def star_reports(fact: DataFrame, locations: DataFrame,
-                 returns: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every star report over one fact table, by name."""
+def star_reports(fact: DataFrame, locations: DataFrame, returns: DataFrame,
+                 year: int = 2015) -> dict[str, Callable[[], DataFrame]]:
+    """Every star report over one fact table, by name; ``year`` is that of the monthly revenue."""
     return {
         "gross_revenue": lambda: R.gross_revenue(fact),
         "net_revenue": lambda: R.net_revenue(fact),
         "total_profit": lambda: R.total_profit(fact),
         "orders_by_segment": lambda: R.orders_by_segment(fact),
         "top_products": lambda: R.top_products(fact),
-        "monthly_revenue": lambda: R.monthly_revenue(fact, 2015),
+        "monthly_revenue": lambda: R.monthly_revenue(fact, year),
         "best_margin": lambda: R.best_margin(fact),
         "return_rate_by_continent": lambda: R.return_rate_by_continent(fact, returns, locations),
         "loss_products": lambda: R.loss_products(fact),
@@ -148,6 +154,72 @@ def run_star_reports(spark: SparkSession, order_lines: DataFrame, returns: DataF
     return _write_reports(spark, reports, out_dir)
 
 
+def stacked_reports(reports: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+    """All rows of several reports in one table.
+
+    ``text_1`` and ``text_2`` hold a report's string columns in order,
+    ``number_1`` to ``number_3`` its other columns as doubles; the rest is null.
+    """
+    stacked = None
+    for name, make in reports.items():
+        report = make()
+        texts = [c for c, kind in report.dtypes if kind == "string"]
+        numbers = [c for c, kind in report.dtypes if kind != "string"]
+        slots = [(f"text_{i + 1}", "string", texts[i:i + 1]) for i in range(2)]
+        slots += [(f"number_{i + 1}", "double", numbers[i:i + 1]) for i in range(3)]
+        rows = report.select(F.lit(name).alias("report_name"), *[
+            (F.col(held[0]) if held else F.lit(None)).cast(kind).alias(slot)
+            for slot, kind, held in slots])
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return stacked
+
+
+def stored_star(spark: SparkSession, order_lines: DataFrame, models_dir: str
+                ) -> dict[str, DataFrame]:
+    """The star model of ``order_lines`` below ``models_dir``, built only if it is not there yet.
+
+    The folder is named after the paths, sizes and times of the staging files,
+    so changed staging gets a new model.
+    """
+    files = order_lines.select("_metadata.file_path", "_metadata.file_size",
+                               "_metadata.file_modification_time").distinct()
+    state = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")),
+                      F.count(F.lit(1))).first()
+    out_dir = f"{models_dir}/star-of-{state[0] or 0}-{state[1]}"
+    if CommitLog(spark, out_dir).latest_run("star") is None:
+        build_star(spark, order_lines, out_dir)
+    return star_model(spark, out_dir)
+
+
+def annual_star_reports(model: dict[str, DataFrame], returns: DataFrame, year: int = 2015,
+                        names: list[str] | None = None) -> DataFrame:
+    """Star reports (all, or those named) for one order year of a stored star model.
+
+    Thresholds, means and rankings cover that year only. The year is a
+    partition of the stored fact, so no other year's files are read.
+    """
+    fact = model["fact_transaction"].where(F.col("order_year") == year)
+    reports = star_reports(fact, model["dim_location"], returns, year)
+    return stacked_reports({n: reports[n] for n in names or reports})
+
+
+def canonical_star_reports(spark: SparkSession, order_lines: DataFrame, returns: DataFrame,
+                           out_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Star reports (all, or those named) after merging the spelling variants of place names.
+
+    Spellings are merged before rows are compared, so lines that differ only
+    in the spelling of a place are repeats of each other.
+    """
+    merged = apply_canonical_spellings(order_lines, canonicalize_locations(order_lines),
+                                       PLACE_COLUMNS)
+    merged.write.parquet(f"{out_dir}/staging")
+    merged = spark.read.schema(merged.schema).parquet(f"{out_dir}/staging")
+    build_star(spark, merged, f"{out_dir}/star")
+    model = star_model(spark, f"{out_dir}/star")
+    reports = star_reports(model["fact_transaction"], model["dim_location"], returns)
+    return stacked_reports({n: reports[n] for n in names or reports})
+
+
 # Snowflake
 
 def _seeded(log: CommitLog, seed: dict[str, DataFrame]) -> None:
