@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import line_dedup, mixing, ngram_join, packing, toxicity
 from salesmart.llm.jobs import ranks_file
 from salesmart.llm.storage import stored
+from salesmart.llm.text import word_count
 from salesmart.sources.tables import read_table
 
 
@@ -42,14 +43,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often and as far as the mix takes them.
 
     A document taken more than once has a row for each time; the last one may
-    hold only the first words.
+    hold only the first words. Rows that share a doc_id, source and size are
+    all taken as far as the least taken of them.
     """
-    taken = mixing.mix_sources(docs).select("doc_id", "size", "taken")
+    same = ["doc_id", "source", "_size"]
+    mix = mixing.mix_sources(docs).withColumnRenamed("size", "_size")
+    taken = (mix.groupBy(*same).agg(F.min("taken").alias("_taken")).where("_taken > 0")
+             .select(*[F.col(c).alias(f"_of_{c}") for c in same], "_taken"))
     words = F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " ")
-    copies = F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1))
-    rows = (docs.join(taken.where("taken > 0"), "doc_id").withColumn("_copy", copies)
-            .withColumn("_left", (F.col("taken") - F.col("_copy") * F.col("size")).cast("int")))
-    text = F.when(F.col("_left") >= F.col("size"), F.col("text")).otherwise(
+    copies = F.explode(F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1))
+    sized = docs.withColumn("_size", word_count("text"))
+    matched = F.lit(True)
+    for c in same:
+        matched = matched & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    rows = (sized.join(taken, matched).withColumn("_copy", copies)
+            .withColumn("_left", (F.col("_taken") - F.col("_copy") * F.col("_size")).cast("int")))
+    text = F.when(F.col("_left") >= F.col("_size"), F.col("text")).otherwise(
         F.array_join(F.slice(words, F.lit(1), F.greatest("_left", F.lit(0))), " "))
     return (rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
