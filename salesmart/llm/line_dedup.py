@@ -100,7 +100,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     line repeated is the first copy of the same text or, for the first copy
     itself, the earliest similar line. Lines of fewer than ``min_chars``
     characters are never repeats: short phrases recur by themselves. Null
-    texts have no lines; of repeated rows only one keeps its lines.
+    texts have no lines; rows that share a doc_id share their places, so they
+    are no repeats of each other.
     """
     occurrences = text_lines(docs, min_chars)
     distinct = stored(occurrences.groupBy("code").agg(
