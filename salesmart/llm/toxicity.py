@@ -5,18 +5,21 @@ probabilities of the categories before it. For training, those probabilities
 come from models that did not see the document (out-of-fold), so a later model
 learns how reliable they really are. A model weighs the few hundred words that
 tell its category apart best; training fits in the driver because the sample
-of labelled documents has a stated bound, while scoring is a column expression
-over all documents.
+of labelled documents has a stated bound, while scoring runs in the tasks over
+all documents.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from salesmart.llm.storage import stored
 from salesmart.llm.text import whole
@@ -28,35 +31,47 @@ FOLDS = 3
 RIDGE = 0.2
 BEGINNINGS = (5, 7)
 
+_RUNS = re.compile(r"[^\W_]+|(?:[^\w\s]|_)+")
 
-def _beginnings(words: Column, length: int) -> Column:
-    return F.transform(F.filter(words, lambda w: F.length(w) > length),
-                       lambda w: F.concat(F.substring(w, 1, length), F.lit("-")))
 
-
-def tokens(text: str) -> Column:
+def terms(text: str) -> set[str]:
     """Distinct lower-case words, beginnings of long words, and runs of other signs.
 
     The beginnings let inflected and compound forms of a word count together.
     """
-    found = F.array_distinct(F.regexp_extract_all(
-        F.lower(whole(text)), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), F.lit(0)))
-    starts = [_beginnings(found, n) for n in BEGINNINGS]
-    return F.array_distinct(F.concat(found, *starts))
-
-
-def telling_words(train: DataFrame, category: str, size: int = VOCABULARY) -> list[str]:
-    """The ``size`` words whose presence depends most on ``category`` (chi-squared)."""
-    rows = train.where(F.col(category).isNotNull())
-    total, positive = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(category), F.lit(0))).first()
-    if not 0 < positive < total:
-        return []
-    a, n = F.col("a").cast("double"), F.col("n").cast("double")
-    skewed = (a * (total - positive) - (n - a) * positive) ** 2 / (n * (total - n + 0.5))
-    counted = (rows.select(F.explode("_tokens").alias("word"), category).groupBy("word")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum(category).alias("a"))
-               .where(F.col("n") >= LEAST_DOCS))
-    return [r.word for r in counted.orderBy(skewed.desc(), "word").limit(size).collect()]
+    found = set(_RUNS.findall(text.lower()))
+    starts = {word[:n] + "-" for n in BEGINNINGS for word in found if len(word) > n}
+    return found | starts
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def term_arrays(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: list(terms(text)))
+
+
+def telling_words(train: DataFrame, categories: Sequence[str], size: int = VOCABULARY
+                  ) -> dict[str, list[str]]:
+    """For each category, the ``size`` words whose presence depends most on it (chi-squared).
+
+    A category without both classes has none.
+    """
+    sums = [column for c in categories for column in
+            (F.count(c).alias(f"n_{c}"), F.coalesce(F.sum(c), F.lit(0)).alias(f"a_{c}"))]
+    totals = train.agg(*sums).first()
+    counted = stored(train.select(F.explode("terms").alias("word"), *categories)
+                     .groupBy("word").agg(*sums), "toxicity-words")
+    telling = {}
+    for c in categories:
+        total, positive = totals[f"n_{c}"], totals[f"a_{c}"]
+        n, a = F.col(f"n_{c}").cast("double"), F.col(f"a_{c}").cast("double")
+        skewed = (a * (total - positive) - (n - a) * positive) ** 2 / (n * (total - n + 0.5))
+        best = counted.where(n >= LEAST_DOCS).orderBy(skewed.desc(), "word").limit(size)
+        telling[c] = [r.word for r in best.collect()] if 0 < positive < total else []
+    return telling
+
+
+def _logistic(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = RIDGE) -> np.ndarray:
@@ -65,7 +80,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = RIDGE) -> np.ndarr
     penalty = np.append(np.full(x.shape[1] - 1, ridge), 1e-6)
     w = np.zeros(x.shape[1])
     for _ in range(15):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        p = _logistic(x @ w)
         gradient = x.T @ (p - y) + penalty * w
         hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-9)
         step = np.linalg.solve(hessian, gradient)
@@ -83,16 +98,18 @@ class LinearModel:
     earlier: dict[str, float]
     intercept: float
 
-    def probability(self, token_column: str) -> Column:
-        score = F.lit(self.intercept)
-        for name, weight in self.earlier.items():
-            score = score + F.lit(weight) * F.col(name)
-        if self.words:
-            known = F.array(*[F.lit(w) for w in self.words])
-            weights = F.create_map(*[F.lit(v) for pair in self.words.items() for v in pair])
-            score = score + F.aggregate(F.array_intersect(F.col(token_column), known), F.lit(0.0),
-                                        lambda total, word: total + F.element_at(weights, word))
-        return 1 / (1 + F.exp(-score))
+
+def chain_probabilities(models: dict[str, LinearModel], texts: pd.Series) -> pd.DataFrame:
+    """Probability of each category for each text, in the order of the chain."""
+    held = texts.map(terms)
+    found = pd.DataFrame(index=texts.index)
+    for category, model in models.items():
+        weights, known = model.words, model.words.keys()
+        score = np.array([sum(weights[w] for w in sorted(known & own)) for own in held], dtype=float)
+        for name, weight in model.earlier.items():
+            score += weight * found[name].to_numpy()
+        found[category] = _logistic(score + model.intercept)
+    return found
 
 
 def fit_chain(labelled: DataFrame, categories: Sequence[str], folds: int = FOLDS
@@ -103,36 +120,39 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], folds: int = FOLDS
     not labelled) and is collected as word indices, so it must be bounded. A
     category without both classes gets a model that always says 0.
     """
-    train = stored(labelled.select("doc_id", *categories, tokens("text").alias("_tokens")),
+    train = stored(labelled.select("doc_id", *categories, term_arrays(whole("text")).alias("terms")),
                    "toxicity-train")
+    telling = telling_words(train, categories)
+    index = {w: i for i, w in enumerate(sorted(set().union(*telling.values())))}
+
+    @F.pandas_udf("array<int>")
+    def indices(own: pd.Series) -> pd.Series:
+        return own.map(lambda found: sorted(index[w] for w in found if w in index))
+
+    rows = (train.select("doc_id", *categories, indices("terms").alias("held")).toPandas()
+            .sort_values("doc_id", ignore_index=True))
+    presence = np.zeros((len(rows), len(index)), dtype=np.float32)
+    for i, held in enumerate(rows["held"]):
+        presence[i, np.asarray(held, dtype=np.int64)] = 1
+    fold = rows["doc_id"].to_numpy() % folds
     earlier: dict[str, np.ndarray] = {}
     models = {}
-    for category in categories:
-        words = telling_words(train, category)
+    for category, words in telling.items():
         if not words:
             models[category] = LinearModel({}, {}, -30.0)
             continue
-        known = F.array(*[F.lit(w) for w in words])
-        rows = train.select("doc_id", category, F.transform(
-            F.array_intersect("_tokens", known), lambda w: F.array_position(known, w) - 1)
-            .alias("held")).toPandas().sort_values("doc_id", ignore_index=True)
-        x = np.zeros((len(rows), len(words) + len(earlier)))
-        for i, held in enumerate(rows["held"]):
-            x[i, np.asarray(held, dtype=np.int64)] = 1
-        for k, p in enumerate(earlier.values()):
-            x[:, len(words) + k] = p
+        x = np.column_stack([presence[:, [index[w] for w in words]], *earlier.values()]).astype(float)
         y = rows[category].to_numpy(dtype=float, na_value=np.nan)
-        known_rows = ~np.isnan(y)
-        w = fit_logistic(x[known_rows], y[known_rows])
+        known = ~np.isnan(y)
+        w = fit_logistic(x[known], y[known])
         models[category] = LinearModel(
             dict(zip(words, map(float, w))),
             dict(zip(earlier, map(float, w[len(words):-1]))), float(w[-1]))
-        fold = rows["doc_id"].to_numpy() % folds
         unseen = np.zeros(len(rows))
         for f in range(folds):
-            w = fit_logistic(x[known_rows & (fold != f)], y[known_rows & (fold != f)])
-            unseen[fold == f] = 1 / (1 + np.exp(-np.clip(x[fold == f] @ w[:-1] + w[-1], -30, 30)))
-        earlier[f"p_{category}"] = unseen
+            w = fit_logistic(x[known & (fold != f)], y[known & (fold != f)])
+            unseen[fold == f] = _logistic(x[fold == f] @ w[:-1] + w[-1])
+        earlier[category] = unseen
     return models
 
 
@@ -154,7 +174,11 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.35)
     nothing is toxic. Columns of these names in ``docs`` are replaced.
     """
     models = fit_chain(labelled, ["junk", "toxic"])
-    scored = docs.withColumn("_tokens", tokens("text"))
-    for category, model in models.items():
-        scored = scored.withColumn(f"p_{category}", model.probability("_tokens"))
-    return scored.drop("_tokens").withColumn("toxic", F.col("p_toxic") > threshold)
+
+    @F.pandas_udf("junk double, toxic double")
+    def probabilities(texts: pd.Series) -> pd.DataFrame:
+        return chain_probabilities(models, texts)
+
+    scored = docs.withColumn("_found", probabilities(whole("text")))
+    return (scored.withColumn("p_junk", F.col("_found.junk")).withColumn("p_toxic", F.col("_found.toxic"))
+            .drop("_found").withColumn("toxic", F.col("p_toxic") > threshold))
