@@ -30,6 +30,7 @@ LEAST_DOCS = 5
 FOLDS = 3
 RIDGE = 0.2
 BEGINNINGS = (5, 7)
+BLOCK_ROWS = 2000
 
 _RUNS = re.compile(r"[^\W_]+|(?:[^\w\s]|_)+")
 
@@ -74,15 +75,26 @@ def _logistic(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = RIDGE) -> np.ndarray:
-    """Weights of the columns of ``x`` and then the intercept, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))])
-    penalty = np.append(np.full(x.shape[1] - 1, ridge), 1e-6)
-    w = np.zeros(x.shape[1])
+def _logistic(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, rows: np.ndarray, ridge: float = RIDGE) -> np.ndarray:
+    """Weights of the columns of ``x`` and then the intercept, by Newton's method.
+
+    Only the given ``rows`` count. They are read block by block, so fitting
+    needs little memory beside ``x``.
+    """
+    penalty = np.append(np.full(x.shape[1], ridge), 1e-6)
+    w = np.zeros(len(penalty))
+    blocks = np.array_split(rows, len(rows) // BLOCK_ROWS + 1)
     for _ in range(15):
-        p = _logistic(x @ w)
-        gradient = x.T @ (p - y) + penalty * w
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-9)
+        gradient, hessian = penalty * w, np.diag(penalty + 1e-9)
+        for block in blocks:
+            part = np.column_stack([x[block], np.ones(len(block))])
+            p = _logistic(part @ w)
+            gradient += part.T @ (p - y[block])
+            hessian += (part * (p * (1 - p))[:, None]).T @ part
         step = np.linalg.solve(hessian, gradient)
         w -= step
         if np.abs(step).max() < 1e-4:
@@ -125,15 +137,18 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], folds: int = FOLDS
     telling = telling_words(train, categories)
     index = {w: i for i, w in enumerate(sorted(set().union(*telling.values())))}
 
-    @F.pandas_udf("array<int>")
-    def indices(own: pd.Series) -> pd.Series:
-        return own.map(lambda found: sorted(index[w] for w in found if w in index))
+    @F.pandas_udf("binary")
+    def presence_bits(own: pd.Series) -> pd.Series:
+        def packed(found: np.ndarray) -> bytes:
+            bits = np.zeros(len(index), dtype=np.uint8)
+            bits[[index[w] for w in found if w in index]] = 1
+            return np.packbits(bits).tobytes()
+        return own.map(packed)
 
-    rows = (train.select("doc_id", *categories, indices("terms").alias("held")).toPandas()
+    rows = (train.select("doc_id", *categories, presence_bits("terms").alias("held")).toPandas()
             .sort_values("doc_id", ignore_index=True))
-    presence = np.zeros((len(rows), len(index)), dtype=np.float32)
-    for i, held in enumerate(rows["held"]):
-        presence[i, np.asarray(held, dtype=np.int64)] = 1
+    bits = np.frombuffer(b"".join(rows.pop("held")), dtype=np.uint8)
+    presence = np.unpackbits(bits.reshape(len(rows), (len(index) + 7) // 8), axis=1)
     fold = rows["doc_id"].to_numpy() % folds
     earlier: dict[str, np.ndarray] = {}
     models = {}
@@ -141,16 +156,19 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], folds: int = FOLDS
         if not words:
             models[category] = LinearModel({}, {}, -30.0)
             continue
-        x = np.column_stack([presence[:, [index[w] for w in words]], *earlier.values()]).astype(float)
+        x = np.empty((len(rows), len(words) + len(earlier)), dtype=np.float32)
+        x[:, :len(words)] = presence[:, [index[w] for w in words]]
+        for k, p in enumerate(earlier.values(), len(words)):
+            x[:, k] = p
         y = rows[category].to_numpy(dtype=float, na_value=np.nan)
         known = ~np.isnan(y)
-        w = fit_logistic(x[known], y[known])
+        w = fit_logistic(x, y, np.flatnonzero(known))
         models[category] = LinearModel(
             dict(zip(words, map(float, w))),
             dict(zip(earlier, map(float, w[len(words):-1]))), float(w[-1]))
         unseen = np.zeros(len(rows))
         for f in range(folds):
-            w = fit_logistic(x[known & (fold != f)], y[known & (fold != f)])
+            w = fit_logistic(x, y, np.flatnonzero(known & (fold != f)))
             unseen[fold == f] = _logistic(x[fold == f] @ w[:-1] + w[-1])
         earlier[category] = unseen
     return models
