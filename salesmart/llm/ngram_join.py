@@ -28,6 +28,7 @@ from salesmart.llm.word_codes import mixed, window_codes, word_codes
 SHINGLE_WORDS = 5
 SIMILAR_PCT = 75
 GROUP_DOCS = 5000
+STARTS = 8
 
 
 def shingle_sets(texts: pd.Series, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -95,16 +96,17 @@ def similar_links(sets: list[np.ndarray], similar_pct: int = SIMILAR_PCT) -> Ite
         union = sizes[found] + sizes[q] - shared
         return found[100 * shared >= similar_pct * union]
 
-    # Sets that are connected already need no more links among themselves, so
-    # only those outside the largest component still have to search.
+    # Sets connected to one chosen set need no more links among themselves, so
+    # they are excused while all others search. The choice must stay the same:
+    # a link between sets excused for different components would be lost.
     component = np.arange(n)
     waiting = np.ones(n, dtype=bool)
-    middle = int(np.argsort(sizes, kind="stable")[n // 2])
-    queue = [middle, *range(n)]
-    for q in queue:
-        if not waiting[q]:
-            continue
-        if component[q] == np.bincount(component, minlength=n).argmax() and q != middle:
+    starts = np.argsort(sizes, kind="stable")[np.arange(1, 2 * STARTS, 2) * n // (2 * STARTS)]
+    chosen = None
+    for at, q in enumerate([*starts, *range(n)]):
+        if at == STARTS:
+            chosen = int(np.bincount(component, minlength=n).argmax())
+        if not waiting[q] or chosen is not None and component[q] == component[chosen]:
             continue
         waiting[q] = False
         for other in search(q):
