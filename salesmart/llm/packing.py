@@ -22,6 +22,7 @@ from salesmart.llm.text import whole
 
 SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 20_000
+SPECIAL = {"<|endoftext|>": 50256}
 
 # Where byte-level BPE splits a text before merging: contractions, words,
 # numbers, other characters, white space.
@@ -40,13 +41,14 @@ class Tokenizer:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._plain, self._runs = (
-            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=SPECIAL)
             for name, pattern in (("plain", SPLIT), ("runs", SPLIT_RUNS)))
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of the whole text; special tokens' strings are ordinary text."""
+        """Token ids of the whole text; the string of a special token gives its id."""
         # The look-ahead costs half the time and only matters to runs of white space.
-        return (self._runs if _RUN.search(text) else self._plain).encode_ordinary(text)
+        return (self._runs if _RUN.search(text) else self._plain).encode(
+            text, allowed_special="all")
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, length: int = SEQUENCE_LENGTH,

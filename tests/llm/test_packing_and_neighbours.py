@@ -15,9 +15,9 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, odd_dir):
 
     folder = os.environ["TOKENIZER_DIR"]
     exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    exact.encode_special_tokens = True
     table = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").union(
-        spark.createDataFrame([(10**9, "a  b\n\n c <|endoftext|> it's   "), (10**9 + 1, "")],
+        spark.createDataFrame([(10**9, "a  b\n\n c <|endoftext|> it's   "), (10**9 + 1, ""),
+                               (10**9 + 2, "end <|endoftext|> next <|endoftext|><|endoftext|>")],
                               "doc_id long, text string"))
     rows = packing.pack_documents(table, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     ids = {r.doc_id: [*exact.encode(r.text or "", add_special_tokens=False).ids, 0]
