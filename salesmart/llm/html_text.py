@@ -23,11 +23,11 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q "
              "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that hold no main text wherever they stand.
-APART = set("head script style noscript template nav footer aside form button select textarea "
+APART = set("head script style noscript template nav footer aside button select textarea "
             "iframe object svg canvas dialog menu".split())
 APART_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alert",
                "menu"}
-# Words in class and id names that mark such parts.
+# Words in class and id names that mark such parts, unless they hold the main text.
 APART_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
@@ -40,14 +40,22 @@ _ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h
 
 
 class _Lines(HTMLParser):
-    """Collects [text, tags, main element] for each block outside the parts set apart."""
+    """Collects [text, tags, main element] for each block outside the parts set apart.
 
-    def __init__(self):
+    ``parts`` has the page and every form and named part, with its parent, its
+    position, and its own text in all and inside articles. Those whose
+    positions are in ``kept`` are not set apart.
+    """
+
+    def __init__(self, kept: frozenset = frozenset()):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self._open: list[tuple[str, bool]] = []
+        self.parts: list[list] = [[0, None, 0, 0]]
+        self._kept = kept
+        self._open: list[tuple[str, bool, int | None]] = []
         self._apart = 0
         self._main: list[int] = []
+        self._named_main: list[bool] = []
         self._mains = 0
         self._text: list[str] = []
         self._tags = 0
@@ -68,26 +76,36 @@ class _Lines(HTMLParser):
             value = (value or "").lower()
             if name == "role" and value in APART_ROLES or name == "hidden":
                 return True
-            if name in ("class", "id") and APART_NAMES & set(re.split(r"[^a-z0-9]+", value)):
-                return True
         return False
 
+    def _is_named(self, attrs: list[tuple[str, str | None]]) -> bool:
+        return any(name in ("class", "id") and value
+                   and APART_NAMES & set(re.split(r"[^a-z0-9]+", value.lower())) for name, value in attrs)
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self._end_line()
         self._tags += not self._apart and tag not in ("html", "body")
         if tag in VOID:
             return
-        if tag in _ENDS_P and any(name == "p" for name, _ in self._open[-8:]):
+        if tag in _ENDS_P and any(name == "p" for name, _, _ in self._open[-8:]):
             self._close("p")
         if tag == "body":
             self._close("head")
-        apart = self._is_apart(tag, attrs)
-        self._open.append((tag, apart))
+        apart, part = self._is_apart(tag, attrs), self._part()
+        named = self._is_named(attrs)
+        if apart:
+            part = None
+        elif part is not None and (tag == "form" or named and tag not in MAIN | {"body", "html"}):
+            self.parts.append([part, self.getpos(), 0, 0])
+            part = len(self.parts) - 1
+            apart = self.getpos() not in self._kept
+        self._open.append((tag, apart, part))
         self._apart += apart
         if tag in MAIN:
             self._mains += 1
             self._main.append(self._mains)
+            self._named_main.append(named)
 
     def handle_startendtag(self, tag, attrs):
         if tag not in INLINE:
@@ -103,20 +121,31 @@ class _Lines(HTMLParser):
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag`` and whatever was left open inside it."""
         for at in range(len(self._open) - 1, -1, -1):
-            name, apart = self._open[at]
+            name, apart, _ = self._open[at]
             if name == tag:
                 break
             if tag == "p" and name not in INLINE or apart and tag in INLINE:
                 return
         else:
             return
-        for name, apart in self._open[at:]:
+        for name, apart, _ in self._open[at:]:
             self._apart -= apart
             if name in MAIN:
                 self._main.pop()
+                self._named_main.pop()
         del self._open[at:]
 
+    def _part(self) -> int | None:
+        """The innermost open part; none inside elements that never hold main text."""
+        return self._open[-1][2] if self._open else 0
+
     def handle_data(self, data):
+        part = self._part()
+        if part is not None:
+            size = len(data.strip())
+            self.parts[part][2] += size
+            # An article named as a comment or the like is none of the page's own.
+            self.parts[part][3] += size * (bool(self._main) and not any(self._named_main))
         if not self._apart:
             self._text.append(data)
 
@@ -125,6 +154,25 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
+def main_parts(parts: list[list]) -> frozenset:
+    """Positions of the forms and named parts that hold the page's main text.
+
+    Layout wrappers are often named after the sidebar or comments they make
+    room for. A part holds the main text if it has more text in articles than
+    there is around it or, on a page without articles, most of all text.
+    """
+    in_articles = any(part[3] for part in parts)
+    own = [part[3 if in_articles else 2] for part in parts]
+    inside = own.copy()
+    for i in range(len(parts) - 1, 0, -1):
+        inside[parts[i][0]] += inside[i]
+    around = {0: own[0]}
+    for i, (parent, *_) in enumerate(parts[1:], 1):
+        if parent in around and inside[i] > (around[parent] if in_articles else inside[0] / 2):
+            around[i] = around[parent] + own[i]
+    return frozenset(parts[i][1] for i in around if i)
+
+
 def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """Which lines lie in a cluster of high smoothed text-to-tag ratio."""
     reach = int(3 * sigma)
@@ -133,6 +181,13 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.max())
 
 
+def _parsed(html: str, kept: frozenset = frozenset()) -> _Lines:
+    parser = _Lines(kept)
+    parser.feed(html)
+    parser.close()
+    return parser
+
+
 def main_text(html: str) -> str:
     """Main text of one page, its blocks joined by one space; empty if there is none.
 
@@ -140,10 +195,9 @@ def main_text(html: str) -> str:
     one space. A page whose text all lies in menus, adverts and the like has
     no main text.
     """
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    lines = parser.lines
+    parser = _parsed(html)
+    kept = main_parts(parser.parts)
+    lines = (_parsed(html, kept) if kept else parser).lines
     if not lines:
         return ""
     ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
