@@ -17,13 +17,15 @@ from salesmart.llm.text import whole
 from salesmart.operators.joins import bounded_broadcast
 
 EDITS = 2
-MIN_CHARS = 30
+# Shorter segments are common words that bring unrelated lines together.
+SEGMENT_CHARS = 10
+BLANK = " \t\r\x0b\x0c\n"
 
 
-def text_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, line_no, line, code) for every line of ``min_chars`` or more, trimmed."""
+def text_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line, code) for every line that is not blank, trimmed."""
     lines = docs.select("doc_id", F.posexplode(F.split(whole("text"), "\n")).alias("line_no", "line"))
-    return (lines.withColumn("line", F.trim("line")).where(F.length("line") >= min_chars)
+    return (lines.withColumn("line", F.btrim("line", F.lit(BLANK))).where(F.col("line") != "")
             .withColumn("code", F.xxhash64("line")))
 
 
@@ -93,21 +95,22 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return compared.where(F.levenshtein("line", "other_line", edits) >= 0).select("code", "other")
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """(doc_id, line_no, of_doc_id, of_line_no) for each line that repeats an earlier one.
 
     Earlier means a smaller doc_id, then a smaller 0-based line number. The
     line repeated is the first copy of the same text or, for the first copy
-    itself, the earliest similar line. Lines of fewer than ``min_chars``
-    characters are never repeats: short phrases recur by themselves. Null
-    texts have no lines; rows that share a doc_id share their places, so they
-    are no repeats of each other.
+    itself, the earliest similar line. Copies are found at every length,
+    similar lines from ``SEGMENT_CHARS`` characters for each segment. Null
+    texts and blank lines repeat nothing; rows that share a doc_id share their
+    places, so they are no repeats of each other.
     """
-    occurrences = text_lines(docs, min_chars)
+    occurrences = text_lines(docs)
     distinct = stored(occurrences.groupBy("code").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("line").alias("line")).withColumn(
             "parity", _parity()), "lines")
-    links = stored(similar_lines(distinct.drop("first"), edits), "line-links")
+    long = distinct.where(F.length("line") >= SEGMENT_CHARS * (edits + 1))
+    links = stored(similar_lines(long.drop("first"), edits), "line-links")
     both = links.union(links.select("other", "code"))
     firsts = distinct.select("code", "first")
     earlier = (both.join(firsts, "code")
@@ -122,13 +125,13 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
         F.col("of.line_no").alias("of_line_no"))
 
 
-def line_report(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def line_report(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """One row per document with its lines that repeat an earlier line.
 
     ``n_repeated`` counts them, ``repeated`` lists each with the line it
     repeats, and ``n_lines`` counts all lines.
     """
-    found = repeated_lines(docs, edits, min_chars).groupBy("doc_id").agg(F.array_sort(F.collect_set(
+    found = repeated_lines(docs, edits).groupBy("doc_id").agg(F.array_sort(F.collect_set(
         F.struct("line_no", "of_doc_id", "of_line_no"))).alias("repeated"))
     n_lines = F.size(F.split(whole("text"), "\n")).cast("long")
     return (docs.select("doc_id", n_lines.alias("n_lines")).join(found, "doc_id", "left")
@@ -137,16 +140,15 @@ def line_report(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS)
                     F.coalesce("repeated", F.array()).alias("repeated")))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS
-                           ) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``.
 
     Documents whose every line was a repeat are copies and are dropped; all
     others stay, also those that had no text to begin with.
     """
-    found = repeated_lines(docs, edits, min_chars).groupBy("doc_id").agg(
+    found = repeated_lines(docs, edits).groupBy("doc_id").agg(
         F.collect_set("line_no").alias("_repeated"))
     lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_repeated", i))
     cut = docs.join(found, "doc_id", "left").withColumn("text", F.when(
         F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
-    return cut.where(F.col("_repeated").isNull() | (F.trim("text") != "")).select(docs.columns)
+    return cut.where(F.col("_repeated").isNull() | (F.btrim("text", F.lit(BLANK)) != "")).select(docs.columns)
