@@ -1,37 +1,24 @@
-"""Approximate nearest neighbours by largest inner product.
+"""Nearest neighbours by largest inner product.
 
-NN-descent: a neighbour of a neighbour is probably a neighbour. Starting from
-neighbours found within slices along a few directions, every round brings the
-neighbours of each vector together, compares them with each other and keeps
-the best finds. Queries then walk the finished graph greedily, from the best
-vectors found so far to their neighbours.
+The search is exact: every query meets every distinct vector, so none is lost
+however large the table. Vectors and queries are packed into blocks, and a
+matrix product compares two blocks at once. The work grows with the number of
+queries times the number of vectors and spreads over as many tasks as there
+are blocks of vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
 
-NEIGHBOURS = 20
-DIRECTIONS = 16
-ROUNDS = 3
-HOPS = 4
-POOL = 60
-SLICE = 1024
-INTRODUCED = 6
-JOIN_NODES = 500
-
-
-def inner_product(a: str, b: str) -> Column:
-    """Inner product of two vector columns in double precision."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-                       F.lit(0.0), lambda total, x: total + x)
+VECTORS = 8192
+QUERIES = 512
+TILE_QUERIES = 128  # blocks of queries in one task
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -43,120 +30,94 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             .select("vec_id", F.col("embedding").alias("v")))
 
 
-def _best(edges: DataFrame, keep: int, by: str = "a", other: str = "b") -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), other))
-    return edges.withColumn("_rank", rank).where(F.col("_rank") <= keep).drop("_rank")
-
-
-def _projection(v: str, turn: float) -> Column:
-    """Position along a fixed direction, whatever the number of dimensions."""
-    return F.aggregate(F.transform(v, lambda x, i: x * F.sin((i + 1) * turn)),
-                       F.lit(0.0), lambda total, x: total + x)
-
-
-def _along_directions(vectors: DataFrame, k: int) -> DataFrame:
-    """(a, b, score): the best neighbours within slices of vectors with like projections."""
-    def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                part = batch.iloc[at:at + SLICE]
-                ids, v = part["vec_id"].to_numpy(), np.stack(part["v"]).astype(np.float32)
-                scores = v @ v.T
-                np.fill_diagonal(scores, -np.inf)
-                n = min(k, len(part) - 1)
-                best = np.argpartition(-scores, n - 1, axis=1)[:, :n] if n else np.empty((len(part), 0), int)
-                yield pd.DataFrame({"a": np.repeat(ids, n), "b": ids[best.ravel()],
-                                    "score": np.take_along_axis(scores, best, 1).ravel()})
-
-    slices = max(1, vectors.count() // (4 * SLICE))
-    found = None
-    for d in range(DIRECTIONS):
-        part = (vectors.withColumn("_p", _projection("v", 1.7 + 7.13 * d)).repartitionByRange(slices, "_p", "vec_id")
-                .sortWithinPartitions("_p", "vec_id").drop("_p")
-                .mapInPandas(within, "a long, b long, score double"))
-        found = part if found is None else found.union(part)
-    return _best(found.dropDuplicates(["a", "b"]), k)
-
-
-def _introduced(members: pd.DataFrame) -> pd.DataFrame:
-    """Compare the vectors around each node with each other; keep finds better than what they have."""
-    members = members.sort_values(["m", "a"], ignore_index=True)
-    v = np.stack(members["v"]).astype(np.float32)
-    ids, worst = members["a"].to_numpy(), members["worst"].to_numpy()
-    cuts = np.flatnonzero(np.diff(members["m"].to_numpy(), prepend=-1, append=-1))
-    a, b, s = [], [], []
-    for i, j in zip(cuts[:-1], cuts[1:]):
-        scores = v[i:j] @ v[i:j].T
-        np.fill_diagonal(scores, -np.inf)
-        best = np.argsort(-scores, axis=1)[:, :INTRODUCED]
-        score = np.take_along_axis(scores, best, 1)
-        better = score > worst[i:j, None]
-        a.append(np.broadcast_to(ids[i:j, None], best.shape)[better])
-        b.append(ids[i:j][best][better])
-        s.append(score[better])
-    return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b),
-                         "score": np.concatenate(s)}).drop_duplicates(["a", "b"])
-
-
-def neighbour_graph(vectors: DataFrame, k: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
-    """(a, b, score): about the ``k`` best neighbours b of each vector a.
-
-    ``vectors`` is a stored table of distinct (vec_id, v).
-    """
-    edges = stored(_along_directions(vectors, k), "neighbours")
-    for _ in range(rounds):
-        worst = edges.groupBy("a").agg(F.min("score").alias("worst"))
-        back = _best(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"), k)
-        around = edges.select(F.col("a").alias("m"), F.col("b").alias("a")).union(
-            back.select(F.col("a").alias("m"), F.col("b").alias("a"))).distinct()
-        members = (around.join(worst, "a")
-                   .join(vectors.withColumnRenamed("vec_id", "a"), "a")
-                   .withColumn("_task", F.floor(F.col("m") / JOIN_NODES)))
-        found = members.groupBy("_task").applyInPandas(
-            lambda t: _introduced(t), "a long, b long, score double")
-        edges = stored(_best(edges.union(found).groupBy("a", "b").agg(F.max("score").alias("score")),
-                             k), "neighbours")
-    return edges
-
-
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pool: int = POOL,
-            hops: int = HOPS) -> DataFrame:
-    """The ``k`` nearest vectors found for each query: query_id, rank, vec_id, score.
+def _packed(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """(block, ids, v) with about ``size`` vectors in each row, and the number of blocks."""
+    blocks = max(1, -(-vectors.count() // size))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("vec_id")
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "ids": [rows["vec_id"].to_numpy().tobytes()],
+                             "v": [np.stack(rows["v"]).astype(np.float64).tobytes()]})
+
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("long")
+    return stored(vectors.select("vec_id", "v", block.alias("block")).groupBy("block").applyInPandas(
+        pack, "block long, ids binary, v binary"), "vector-blocks"), blocks
+
+
+def _unpacked(ids: bytes, v: bytes) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(ids, np.int64)
+    return ids, np.frombuffer(v, np.float64).reshape(len(ids), -1)
+
+
+def largest(scores: np.ndarray, keep: int) -> np.ndarray:
+    """Columns of the ``keep`` largest scores of each row; of equal ones the first."""
+    rows, n = scores.shape
+    if n <= keep:
+        return np.broadcast_to(np.arange(n), (rows, n))
+    least = np.partition(scores, n - keep, axis=1)[:, n - keep, None]
+    above, equal = scores > least, scores == least
+    room = keep - above.sum(axis=1, keepdims=True)
+    return np.nonzero(above | equal & (np.cumsum(equal, axis=1) <= room))[1].reshape(rows, keep)
+
+
+def _best_nodes(nodes: DataFrame, asked: DataFrame, keep: int) -> DataFrame:
+    """(node, b, score): the ``keep`` vectors b of ``nodes`` with the largest product for each asked one."""
+    vectors, n_vectors = _packed(nodes, VECTORS)
+    queries, n_queries = _packed(asked, QUERIES)
+    parts = -(-n_queries // TILE_QUERIES)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    def compare(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for ids, v in map(_unpacked, held["ids"], held["v"]):
+            for block, query_ids, query_v in zip(asking["block"], asking["ids"], asking["v"]):
+                scores = _unpacked(query_ids, query_v)[1] @ v.T
+                best = largest(scores, keep)
+                out.append((block, query_ids, ids[best].tobytes(),
+                            np.take_along_axis(scores, best, 1).tobytes()))
+        return pd.DataFrame(out, columns=["block", "ids", "found", "scores"])
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = np.frombuffer(rows["ids"].iloc[0], np.int64)
+        found, scores = (np.hstack([np.frombuffer(cell, kind).reshape(len(ids), -1) for cell in rows[name]])
+                         for name, kind in (("found", np.int64), ("scores", np.float64)))
+        order = np.argsort(found, axis=1)
+        found, scores = (np.take_along_axis(x, order, 1) for x in (found, scores))
+        best = largest(scores, keep)
+        return pd.DataFrame({"node": np.repeat(ids, best.shape[1]),
+                             "b": np.take_along_axis(found, best, 1).ravel(),
+                             "score": np.take_along_axis(scores, best, 1).ravel()})
+
+    tiles = (vectors.withColumnRenamed("block", "tile").withColumn("part", every(parts)).groupBy("tile", "part")
+             .cogroup(queries.withColumn("part", F.floor(F.col("block") / TILE_QUERIES))
+                      .withColumn("tile", every(n_vectors)).groupBy("tile", "part")))
+    return tiles.applyInPandas(compare, "block long, ids binary, found binary, scores binary").groupBy(
+        "block").applyInPandas(merge, "node long, b long, score double")
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` nearest vectors of each query: query_id, rank, vec_id, score.
 
     ``queries`` holds the vec_id of vectors in the table; a vector is never its
     own neighbour. Nearer means a larger inner product, ties go to the smaller
     vec_id. Null and zero vectors and those with null or non-finite components
-    take no part. Equal vectors share a place in the graph and are told apart
-    again in the result. An empty table gives no rows.
+    take no part. Equal vectors are compared once and told apart again in
+    the result. An empty table gives no rows.
     """
     usable = stored(usable_vectors(vectors).dropDuplicates(["vec_id"]), "vectors")
-    # Nodes of the graph: distinct vectors, numbered by their first id. Of equal
+    # Nodes are the distinct vectors, numbered by their first id. Of equal
     # vectors only the first k + 1 ids can ever be among the k nearest.
     kept = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
     copies = stored(usable.withColumn("node", F.min("vec_id").over(Window.partitionBy("v")))
                     .withColumn("copy", kept).select("vec_id", "node", "copy"), "vector-copies")
     nodes = stored(usable.join(copies.where("copy = 1").select("vec_id"), "vec_id"), "vector-nodes")
-    graph = neighbour_graph(nodes)
-    ways = stored(graph.select("a", "b").union(
-        _best(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"), NEIGHBOURS)
-        .select("a", "b")).distinct(), "neighbour-ways")
-
-    asked = queries.distinct().join(copies, "vec_id").select("node").distinct()
-    asked = stored(asked.join(nodes.withColumnRenamed("vec_id", "node"), "node")
-                   .withColumnRenamed("v", "qv"), "vector-queries")
-    found = asked.select("node", F.col("node").alias("b"), inner_product("qv", "qv").alias("score"))
-    seen = found.withColumn("_new", F.lit(True))
-    for _ in range(hops):
-        steps = (seen.where("_new").select("node", F.col("b").alias("a")).join(ways, "a")
-                 .select("node", "b").distinct().join(seen.select("node", "b"), ["node", "b"], "left_anti"))
-        scored = (steps.join(asked, "node").join(nodes.withColumnRenamed("vec_id", "b"), "b")
-                  .select("node", "b", inner_product("qv", "v").alias("score"), F.lit(True).alias("_new")))
-        seen = stored(_best(seen.withColumn("_new", F.lit(False)).unionByName(scored), pool, "node"),
-                      "vector-found")
+    asked = queries.distinct().join(copies, "vec_id").select(F.col("node").alias("vec_id")).distinct()
+    # One more than asked for, as a vector finds itself too.
+    found = _best_nodes(nodes, asked.join(nodes, "vec_id"), k + 1)
 
     answers = (queries.distinct().withColumnRenamed("vec_id", "query_id")
                .join(copies.select(F.col("vec_id").alias("query_id"), "node"), "query_id")
-               .join(seen.select("node", "b", "score"), "node")
+               .join(found, "node")
                .join(copies.where(F.col("copy") <= k + 1).select(F.col("node").alias("b"), "vec_id"), "b")
                .where("vec_id <> query_id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

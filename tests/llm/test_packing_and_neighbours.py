@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 
 from salesmart.llm import neighbours, packing
 
@@ -47,3 +48,14 @@ def test_nearest_vectors(spark, odd_dir):
         assert np.allclose(got["score"], [rows[i] @ rows[query] for i in got["vec_id"]])
     assert found["query_id"].nunique() == sum(i % 20 == 0 for i in rows)
     assert hits >= 0.9 * total
+
+
+def test_no_neighbour_is_lost_in_a_larger_table(spark):
+    v = np.random.default_rng(5).normal(size=(20_000, 32)).astype(np.float32)
+    rows = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(v)), "embedding": v.tolist()}),
+                                 "vec_id long, embedding array<float>")
+    found = neighbours.nearest(rows, rows.where("vec_id % 400 = 0").select("vec_id")).toPandas()
+    scores = v[::400].astype(float) @ v.T.astype(float)
+    scores[np.arange(50), np.arange(0, 20_000, 400)] = -np.inf
+    want = np.argsort(-scores, axis=1)[:, :20]
+    assert found.sort_values(["query_id", "rank"])["vec_id"].tolist() == want.ravel().tolist()
