@@ -19,3 +19,13 @@ def test_mix_with_repeated_rows_nulls_and_a_clashing_column(spark):
     assert any(r.doc_id is None for r in taken)
     assert all(LONG.startswith(r.text[:300]) and r.n_chars == len(r.text) for r in taken)
     assert corpus_pipeline.mix_sources(spark, docs.limit(0), "").count() == 0
+
+
+def test_copies_that_share_an_id_or_have_none_are_near_duplicates(spark):
+    other = " ".join(f"x{i}" for i in range(100))
+    rows = [(None, LONG), (2, LONG), (2, LONG + " more"), (1, other), (1, other), (None, other),
+            (2, "something else that is not like the others"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0, 1) for i, t in rows], COLUMNS)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:4]) for r in left) == [
+        (0, ""), (1, "x0 x"), (2, "some"), (2, "w0 w")]
