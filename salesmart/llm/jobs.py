@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.llm import (
-    html_text, line_dedup, mixing, neighbours, ngram_join, packing, passages, quality, secrets,
-    toxicity)
+    filter_audit, html_text, licenses, line_dedup, mixing, neighbours, ngram_join, packing, passages,
+    quality, secrets, toxicity)
 from salesmart.sources.tables import read_table
 
 
@@ -72,3 +72,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0").select("vec_id"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    return licenses.license_report(read_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes, in every order of the filters."""
+    return filter_audit.filter_interactions(read_table(spark, tables_dir, "documents"),
+                                            read_table(spark, tables_dir, "labels"))

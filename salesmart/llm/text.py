@@ -1,7 +1,11 @@
-"""Column expressions over whole texts: words, lines, counts."""
+"""Column expressions over whole texts (words, lines, counts), and texts in slices."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +27,16 @@ def words(text: Column) -> Column:
 def word_count(text: str | Column) -> Column:
     """Number of words; 0 for null."""
     return F.regexp_count(whole(text), F.lit(WORD)).cast("long")
+
+
+def text_slices(rows: pd.DataFrame, column: str, chars: int = 1 << 20) -> Iterator[pd.DataFrame]:
+    """``rows`` in slices whose texts have about ``chars`` characters, one text at least.
+
+    Batches are cut by number of rows, whatever their length; work on a slice
+    needs memory for its own texts only.
+    """
+    before = np.cumsum(rows[column].str.len().to_numpy()) // chars
+    cuts = np.flatnonzero(np.diff(before)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+        if b > a:
+            yield rows.iloc[a:b]

@@ -85,3 +85,8 @@ def window_codes(codes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(_MULTIPLIER) + codes[k:k + count]
     return mixed(out)
+
+
+def joined_windows(windows: np.ndarray, size: int) -> np.ndarray:
+    """Codes of all runs of ``2 * size`` words from those of ``size`` words."""
+    return mixed(windows[:-size] * np.uint64(_MULTIPLIER) + windows[size:])
