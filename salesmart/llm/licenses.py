@@ -27,25 +27,25 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 # Notices by label; phrases in brackets must stand in a text word for word.
 NOTICES = [
-    ("mit", "Released under the [MIT License]"),
+    ("mit", "[MIT License]"),
     ("mit", "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software "
             "and associated documentation files (the Software), [to deal in the Software without restriction]"),
-    ("apache-2.0", "Licensed under the [Apache License, Version 2.0]"),
-    ("gpl-2.0", "Licensed under the [GNU General Public License, version 2]"),
-    ("gpl-3.0", "Licensed under the [GNU General Public License, version 3]"),
+    ("apache-2.0", "[Apache License, Version 2.0]"),
+    ("gpl-2.0", "[GNU General Public License, version 2]"),
+    ("gpl-3.0", "[GNU General Public License, version 3]"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
             "[GNU General Public License as published by the Free Software Foundation]"),
-    ("lgpl", "Licensed under the [GNU Lesser General Public License]"),
-    ("agpl", "Licensed under the [GNU Affero General Public License]"),
+    ("lgpl", "[GNU Lesser General Public License]"),
+    ("agpl", "[GNU Affero General Public License]"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
     ("bsd", "[Redistribution and use in source and binary forms], with or without modification, are permitted "
             "provided that the [following conditions are met]"),
     ("isc", "Permission to [use, copy, modify, and/or distribute this software for any purpose with or without "
             "fee is hereby granted]"),
-    ("cc-by-4.0", "Licensed under [CC BY 4.0]"),
-    ("cc-by-sa-4.0", "Licensed under [CC BY-SA 4.0]"),
-    ("cc-by-nc-4.0", "Licensed under [CC BY-NC 4.0]"),
-    ("cc-by-nd-4.0", "Licensed under [CC BY-ND 4.0]"),
+    ("cc-by-4.0", "[CC BY 4.0]"),
+    ("cc-by-sa-4.0", "[CC BY-SA 4.0]"),
+    ("cc-by-nc-4.0", "[CC BY-NC 4.0]"),
+    ("cc-by-nd-4.0", "[CC BY-ND 4.0]"),
     ("cc-by-4.0", "This work is licensed under a [Creative Commons Attribution 4.0 International License]"),
     ("cc0", "[Creative Commons] Zero, [CC0 1.0 Universal] Public Domain Dedication"),
     ("unlicense", "This is free and unencumbered software [released into the public domain]"),
