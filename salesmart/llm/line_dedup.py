@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.chunks import NO_ID
 from salesmart.llm.storage import stored
 from salesmart.llm.text import whole
 from salesmart.operators.joins import bounded_broadcast
@@ -22,9 +23,19 @@ SEGMENT_CHARS = 10
 BLANK = " \t\r\x0b\x0c\n"
 
 
+# Texts are told apart by these columns: some share a doc_id or have none.
+TEXT_KEY = ["_id", "_text_code"]
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``TEXT_KEY``; a missing doc_id sorts last."""
+    return docs.withColumns({"_id": F.coalesce("doc_id", F.lit(NO_ID)).cast("long"),
+                             "_text_code": F.xxhash64("text")})
+
+
 def text_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line, code) for every line that is not blank, trimmed."""
-    lines = docs.select("doc_id", F.posexplode(F.split(whole("text"), "\n")).alias("line_no", "line"))
+    """(*TEXT_KEY, line_no, line, code) for every line that is not blank, trimmed."""
+    lines = _keyed(docs).select(*TEXT_KEY, F.posexplode(F.split(whole("text"), "\n")).alias("line_no", "line"))
     return (lines.withColumn("line", F.btrim("line", F.lit(BLANK))).where(F.col("line") != "")
             .withColumn("code", F.xxhash64("line")))
 
@@ -96,19 +107,20 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """(doc_id, line_no, of_doc_id, of_line_no) for each line that repeats an earlier one.
-
-    Earlier means a smaller doc_id, then a smaller 0-based line number. The
-    line repeated is the first copy of the same text or, for the first copy
-    itself, the earliest similar line. Copies are found at every length,
-    similar lines from ``SEGMENT_CHARS`` characters for each segment. Null
-    texts and blank lines repeat nothing; rows that share a doc_id share their
+    """(*TEXT_KEY, line_no, of_doc_id, of_line_no) for each line that repeats an earlier one.
+
+    Earlier means a smaller doc_id (missing ones last), then a smaller 0-based
+    line number; texts that share a doc_id come in a fixed order. The line
+    repeated is the first copy of the same text or, for the first copy itself,
+    the earliest similar line. Copies are found at every length, similar lines
+    from ``SEGMENT_CHARS`` characters for each segment. Null texts and blank
+    lines repeat nothing; rows with the same doc_id and text share their
     places, so they are no repeats of each other.
     """
     occurrences = text_lines(docs)
+    place = F.struct(*TEXT_KEY, "line_no")
     distinct = stored(occurrences.groupBy("code").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("line").alias("line")).withColumn(
-            "parity", _parity()), "lines")
+        F.min(place).alias("first"), F.min("line").alias("line")).withColumn("parity", _parity()), "lines")
     long = distinct.where(F.length("line") >= SEGMENT_CHARS * (edits + 1))
     links = stored(similar_lines(long.drop("first"), edits), "line-links")
     both = links.union(links.select("other", "code"))
@@ -117,11 +129,10 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
                .join(firsts.select(F.col("code").alias("other"), F.col("first").alias("of")), "other")
                .where(F.col("of") < F.col("first")).groupBy("code").agg(F.min("of").alias("similar")))
     known = firsts.join(earlier, "code", "left")
-    place = F.struct("doc_id", "line_no")
-    repeats = occurrences.select("doc_id", "line_no", "code").join(known, "code").withColumn(
+    repeats = occurrences.select(*TEXT_KEY, "line_no", "code").join(known, "code").withColumn(
         "of", F.when(place != F.col("first"), F.col("first")).otherwise(F.col("similar")))
     return repeats.where(F.col("of").isNotNull()).select(
-        "doc_id", "line_no", F.col("of.doc_id").alias("of_doc_id"),
+        *TEXT_KEY, "line_no", F.nullif(F.col("of")[TEXT_KEY[0]], F.lit(NO_ID)).alias("of_doc_id"),
         F.col("of.line_no").alias("of_line_no"))
 
 
@@ -131,10 +142,10 @@ def line_report(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     ``n_repeated`` counts them, ``repeated`` lists each with the line it
     repeats, and ``n_lines`` counts all lines.
     """
-    found = repeated_lines(docs, edits).groupBy("doc_id").agg(F.array_sort(F.collect_set(
+    found = repeated_lines(docs, edits).groupBy(*TEXT_KEY).agg(F.array_sort(F.collect_set(
         F.struct("line_no", "of_doc_id", "of_line_no"))).alias("repeated"))
     n_lines = F.size(F.split(whole("text"), "\n")).cast("long")
-    return (docs.select("doc_id", n_lines.alias("n_lines")).join(found, "doc_id", "left")
+    return (_keyed(docs).select("doc_id", *TEXT_KEY, n_lines.alias("n_lines")).join(found, TEXT_KEY, "left")
             .select("doc_id", "n_lines",
                     F.greatest(F.size("repeated"), F.lit(0)).cast("long").alias("n_repeated"),
                     F.coalesce("repeated", F.array()).alias("repeated")))
@@ -146,9 +157,9 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     Documents whose every line was a repeat are copies and are dropped; all
     others stay, also those that had no text to begin with.
     """
-    found = repeated_lines(docs, edits).groupBy("doc_id").agg(
+    found = repeated_lines(docs, edits).groupBy(*TEXT_KEY).agg(
         F.collect_set("line_no").alias("_repeated"))
     lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_repeated", i))
-    cut = docs.join(found, "doc_id", "left").withColumn("text", F.when(
+    cut = _keyed(docs).join(found, TEXT_KEY, "left").withColumn("text", F.when(
         F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
     return cut.where(F.col("_repeated").isNull() | (F.btrim("text", F.lit(BLANK)) != "")).select(docs.columns)

@@ -12,17 +12,16 @@ all documents.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from salesmart.llm.storage import stored
-from salesmart.llm.text import whole
+from salesmart.llm.text import text_slices, whole
 
 TRAINING_ROWS = 20_000
 VOCABULARY = 300
@@ -45,34 +44,39 @@ def terms(text: str) -> set[str]:
     return found | starts
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def term_arrays(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: list(terms(text)))
+def _terms_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for rows in text_slices(batch, "text"):
+            yield rows.drop(columns="text").assign(terms=[list(terms(text)) for text in rows["text"]])
 
 
-def telling_words(train: DataFrame, categories: Sequence[str], size: int = VOCABULARY
-                  ) -> dict[str, list[str]]:
-    """For each category, the ``size`` words whose presence depends most on it (chi-squared).
+def telling_words(train: DataFrame, categories: Sequence[str], folds: int = FOLDS,
+                  size: int = VOCABULARY) -> dict[tuple[str, int | None], list[str]]:
+    """The ``size`` words whose presence depends most on a category (chi-squared).
 
-    A category without both classes has none.
+    The words are listed for each category over all rows (fold None) and over
+    the rows outside each fold. Without both classes there are none.
     """
-    sums = [column for c in categories for column in
-            (F.count(c).alias(f"n_{c}"), F.coalesce(F.sum(c), F.lit(0)).alias(f"a_{c}"))]
+    sums = [column for c in categories for f in (None, *range(folds)) for column in (
+        F.count(_outside(c, f)).alias(f"n_{c}_{f}"),
+        F.coalesce(F.sum(_outside(c, f)), F.lit(0)).alias(f"a_{c}_{f}"))]
     totals = train.agg(*sums).first()
-    counted = stored(train.select(F.explode("terms").alias("word"), *categories)
+    counted = stored(train.select(F.explode("terms").alias("word"), "fold", *categories)
                      .groupBy("word").agg(*sums), "toxicity-words")
     telling = {}
     for c in categories:
-        total, positive = totals[f"n_{c}"], totals[f"a_{c}"]
-        n, a = F.col(f"n_{c}").cast("double"), F.col(f"a_{c}").cast("double")
-        skewed = (a * (total - positive) - (n - a) * positive) ** 2 / (n * (total - n + 0.5))
-        best = counted.where(n >= LEAST_DOCS).orderBy(skewed.desc(), "word").limit(size)
-        telling[c] = [r.word for r in best.collect()] if 0 < positive < total else []
+        # Nothing comes after the last category, so no fold needs its probabilities.
+        for f in (None, *range(folds if c != categories[-1] else 0)):
+            total, positive = totals[f"n_{c}_{f}"], totals[f"a_{c}_{f}"]
+            n, a = F.col(f"n_{c}_{f}").cast("double"), F.col(f"a_{c}_{f}").cast("double")
+            skewed = (a * (total - positive) - (n - a) * positive) ** 2 / (n * (total - n + 0.5))
+            best = counted.where(n >= LEAST_DOCS).orderBy(skewed.desc(), "word").limit(size)
+            telling[c, f] = [r.word for r in best.collect()] if 0 < positive < total else []
     return telling
 
 
-def _logistic(score: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+def _outside(category: str, fold: int | None) -> Column:
+    return F.col(category) if fold is None else F.when(F.col("fold") != fold, F.col(category))
 
 
 def _logistic(score: np.ndarray) -> np.ndarray:
@@ -113,7 +117,7 @@ class LinearModel:
 
 def chain_probabilities(models: dict[str, LinearModel], texts: pd.Series) -> pd.DataFrame:
     """Probability of each category for each text, in the order of the chain."""
-    held = texts.map(terms)
+    held = [terms(text) for text in texts]
     found = pd.DataFrame(index=texts.index)
     for category, model in models.items():
         weights, known = model.words, model.words.keys()
@@ -132,9 +136,13 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], folds: int = FOLDS
     not labelled) and is collected as word indices, so it must be bounded. A
     category without both classes gets a model that always says 0.
     """
-    train = stored(labelled.select("doc_id", *categories, term_arrays(whole("text")).alias("terms")),
-                   "toxicity-train")
-    telling = telling_words(train, categories)
+    kinds = ", ".join(f"{c} long" for c in categories)
+    texts = labelled.select(F.col("doc_id").cast("long").alias("doc_id"),
+                            *[F.col(c).cast("long").alias(c) for c in categories], whole("text").alias("text"))
+    found = texts.mapInPandas(_terms_of, f"doc_id long, {kinds}, terms array<string>")
+    fold = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(folds)).alias("fold")
+    train = stored(found.select("*", fold), "toxicity-train")
+    telling = telling_words(train, categories, folds)
     index = {w: i for i, w in enumerate(sorted(set().union(*telling.values())))}
 
     @F.pandas_udf("binary")
@@ -145,29 +153,38 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], folds: int = FOLDS
             return np.packbits(bits).tobytes()
         return own.map(packed)
 
-    rows = (train.select("doc_id", *categories, presence_bits("terms").alias("held")).toPandas()
+    rows = (train.select("doc_id", "fold", *categories, presence_bits("terms").alias("held")).toPandas()
             .sort_values("doc_id", ignore_index=True))
     bits = np.frombuffer(b"".join(rows.pop("held")), dtype=np.uint8)
     presence = np.unpackbits(bits.reshape(len(rows), (len(index) + 7) // 8), axis=1)
-    fold = rows["doc_id"].to_numpy() % folds
+    fold = rows["fold"].to_numpy()
     earlier: dict[str, np.ndarray] = {}
-    models = {}
-    for category, words in telling.items():
-        if not words:
-            models[category] = LinearModel({}, {}, -30.0)
-            continue
+
+    def inputs(words: list[str]) -> np.ndarray:
         x = np.empty((len(rows), len(words) + len(earlier)), dtype=np.float32)
         x[:, :len(words)] = presence[:, [index[w] for w in words]]
         for k, p in enumerate(earlier.values(), len(words)):
             x[:, k] = p
+        return x
+
+    models = {}
+    for category in categories:
+        words = telling[category, None]
+        if not words:
+            models[category] = LinearModel({}, {}, -30.0)
+            continue
         y = rows[category].to_numpy(dtype=float, na_value=np.nan)
         known = ~np.isnan(y)
-        w = fit_logistic(x, y, np.flatnonzero(known))
+        w = fit_logistic(inputs(words), y, np.flatnonzero(known))
         models[category] = LinearModel(
             dict(zip(words, map(float, w))),
             dict(zip(earlier, map(float, w[len(words):-1]))), float(w[-1]))
+        if category == categories[-1]:
+            break
+        # Both the words and their weights come from the other folds.
         unseen = np.zeros(len(rows))
         for f in range(folds):
+            x = inputs(telling[category, f])
             w = fit_logistic(x, y, np.flatnonzero(known & (fold != f)))
             unseen[fold == f] = _logistic(x[fold == f] @ w[:-1] + w[-1])
         earlier[category] = unseen
@@ -195,7 +212,9 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.35)
 
     @F.pandas_udf("junk double, toxic double")
     def probabilities(texts: pd.Series) -> pd.DataFrame:
-        return chain_probabilities(models, texts)
+        slices = text_slices(texts.to_frame("text"), "text")
+        found = [chain_probabilities(models, part["text"]) for part in slices]
+        return pd.concat(found) if found else chain_probabilities(models, texts)
 
     scored = docs.withColumn("_found", probabilities(whole("text")))
     return (scored.withColumn("p_junk", F.col("_found.junk")).withColumn("p_toxic", F.col("_found.toxic"))
