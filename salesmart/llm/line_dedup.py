@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.chunks import NO_ID
 from salesmart.llm.storage import stored
-from salesmart.llm.text import whole
+from salesmart.llm.text import BLANK, whole
 from salesmart.operators.joins import bounded_broadcast
 
 EDITS = 2
 # Shorter segments are common words that bring unrelated lines together.
 SEGMENT_CHARS = 10
-BLANK = " \t\r\x0b\x0c\n"
 
 
 # Texts are told apart by these columns: some share a doc_id or have none.

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]+"
+SPACE_CHAR = r"[\x20\x09-\x0D]"
+SPACE = SPACE_CHAR + "+"
+BLANK = " \t\n\x0b\x0c\r"
 
 
 def whole(text: str | Column) -> Column:

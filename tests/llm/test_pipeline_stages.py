@@ -5,7 +5,7 @@ from __future__ import annotations
 import corpus_pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size int"
-LONG = " ".join(f"w{i}" for i in range(100))
+LONG = "\n".join(f"w{i} v{i}" for i in range(50))
 
 
 def test_mix_with_repeated_rows_nulls_and_a_clashing_column(spark):
@@ -28,4 +28,18 @@ def test_copies_that_share_an_id_or_have_none_are_near_duplicates(spark):
     docs = spark.createDataFrame([(i, t, "en", "a", 0, 1) for i, t in rows], COLUMNS)
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, (r.text or "")[:4]) for r in left) == [
-        (0, ""), (1, "x0 x"), (2, "some"), (2, "w0 w")]
+        (0, ""), (1, "x0 x"), (2, "some"), (2, "w0 v")]
+
+
+def test_toxic_line_and_packing_stages_take_odd_rows(spark, odd_dir):
+    rows = [(1, LONG, "en", "a", 400, 1), (1, LONG, "en", "a", 400, 1), (None, None, None, None, None, None),
+            (2, "", "en", "b", 0, 3), (3, LONG + "\nends here", "en", "b", 0, 3)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    kept = corpus_pipeline.drop_toxic(spark, docs, odd_dir)
+    assert kept.columns == docs.columns and kept.count() == len(rows)
+    cut = {(r.doc_id, r.text) for r in corpus_pipeline.drop_repeated_lines(spark, docs, odd_dir).collect()}
+    assert cut == {(1, LONG), (None, None), (2, ""), (3, "ends here")}
+    pieces = corpus_pipeline.pack_sequences(spark, docs, odd_dir)
+    assert pieces.where("doc_id = 1 AND start = 0").count() == 2
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_repeated_lines, corpus_pipeline.pack_sequences):
+        assert stage(spark, docs.limit(0), odd_dir).count() == 0
