@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import line_dedup, mixing, ngram_join, packing, toxicity
 from salesmart.llm.jobs import ranks_file
 from salesmart.llm.storage import stored
-from salesmart.llm.text import word_count
+from salesmart.llm.text import BLANK, SPACE_CHAR, word_count
 from salesmart.sources.tables import read_table
 
 
@@ -58,7 +58,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     mix = mixing.mix_sources(docs).withColumnRenamed("size", "_size")
     taken = (mix.groupBy(*same).agg(F.min("taken").alias("_taken")).where("_taken > 0")
              .select(*[F.col(c).alias(f"_of_{c}") for c in same], "_taken"))
-    words = F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " ")
+    # Each piece is a word with the white space behind it, so line breaks stay.
+    pieces = F.split(F.ltrim("text", F.lit(BLANK)), rf"(?<={SPACE_CHAR})(?!{SPACE_CHAR})")
     copies = F.explode(F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1))
     sized = docs.withColumn("_size", word_count("text"))
     matched = F.lit(True)
@@ -67,7 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows = (sized.join(taken, matched).withColumn("_copy", copies)
             .withColumn("_left", (F.col("_taken") - F.col("_copy") * F.col("_size")).cast("int")))
     text = F.when(F.col("_left") >= F.col("_size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.greatest("_left", F.lit(0))), " "))
+        F.rtrim(F.array_join(F.slice(pieces, F.lit(1), F.greatest("_left", F.lit(0))), ""), F.lit(BLANK)))
     return (rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 
