@@ -37,9 +37,9 @@ def chunked(docs: DataFrame, n_docs: int) -> tuple[DataFrame, int]:
     return rows.withColumn("chunk", chunk_of("doc_id", chunks)), chunks
 
 
-def key_ranges(n_docs: int) -> int:
+def key_ranges(n_docs: int, range_docs: int = RANGE_DOCS) -> int:
     """Number of key ranges; each is the work of one task."""
-    return max(1, -(-n_docs // RANGE_DOCS))
+    return max(1, -(-n_docs // range_docs))
 
 
 def packed_by_range(chunk: int, ranges: int, keys: np.ndarray, **values: np.ndarray

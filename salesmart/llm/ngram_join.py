@@ -27,6 +27,7 @@ from salesmart.llm.word_codes import mixed, window_codes, word_codes
 
 SHINGLE_WORDS = 5
 SIMILAR_PCT = 75
+RANGE_DOCS = 4000  # a document sends some hundred keys, so a range of them takes about 100 MB
 GROUP_DOCS = 5000
 STARTS = 8
 
@@ -127,7 +128,7 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT,
     each, an empty table gives no rows.
     """
     n_docs = docs.count()
-    ranges = key_ranges(n_docs)
+    ranges = key_ranges(n_docs, RANGE_DOCS)
     texts, _ = chunked(docs, n_docs)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
