@@ -56,11 +56,13 @@ _ACCENTED, _BASE = _accent_table()
 def fold_case_accents(c: Column) -> Column:
     """Class key for case- and accent-insensitive equality.
 
-    Precomposed accented letters become their base letter, remaining
-    combining marks are dropped, and the result is lower-cased. Blanks and
-    every other character still count.
+    Precomposed accented letters become their base letter, accents that stand
+    on their own are dropped, and the result is lower-cased. Accents are the
+    combining marks that no script owns; vowel and tone signs of Indic and
+    Thai words belong to their script and count like letters, as do blanks
+    and every other character.
     """
-    bare = F.regexp_replace(F.translate(c, _ACCENTED, _BASE), r"\p{M}+", "")
+    bare = F.regexp_replace(F.translate(c, _ACCENTED, _BASE), r"[\p{M}&&\p{IsInherited}]+", "")
     return F.translate(F.lower(bare), "ς", "σ")  # a capital sigma may end a word
 
 

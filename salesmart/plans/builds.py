@@ -53,17 +53,17 @@ def build_star(spark: SparkSession, order_lines: DataFrame, out_dir: str) -> Dat
 
     Rows left out of the fact (a row_id with two versions, or a null key)
     go to ``star_rejects``; product ids with two names and sub-categories
-    with two parents go to ``key_violations``. The per-row_id versions are
-    checkpointed once and feed both the fact and the rejects. The fact is
-    partitioned by ``order_year``, so a report on one year reads only its files.
+    with two parents go to ``key_violations``. The few repeated row_ids are
+    found once and serve all three. The fact is partitioned by ``order_year``,
+    so a report on one year reads only its files.
     """
     ensure_checkpoint_dir(spark)
     log = CommitLog(spark, out_dir)
     run_id = new_run_id()
-    versions = S.row_versions(order_lines).checkpoint()
-    log.append("star_rejects", S.star_rejects_of(order_lines, versions), run_id)
-    log.append("key_violations", S.key_violations(order_lines), run_id)
-    tables = S.star_tables(order_lines, S.star_lines_of(versions))
+    repeated = S.repeated_row_ids(order_lines).checkpoint()
+    log.append("star_rejects", S.star_rejects(order_lines, repeated), run_id)
+    log.append("key_violations", S.key_violations(order_lines, repeated), run_id)
+    tables = S.star_tables(order_lines, S.star_lines(order_lines, repeated))
     for name in STAR_TABLES[:-1]:
         log.append(name, tables[name], run_id)
     log.append("fact_transaction",
@@ -81,9 +81,9 @@ def fact_star_quarantined(spark: SparkSession, order_lines: DataFrame, out_dir:
     line without city, product id, category or sub-category.
     """
     ensure_checkpoint_dir(spark)
-    versions = S.row_versions(order_lines).checkpoint()
-    S.star_rejects_of(order_lines, versions).write.parquet(f"{out_dir}/quarantine")
-    return S.star_lines_of(versions).select(*S.FACT_COLUMNS)
+    repeated = S.repeated_row_ids(order_lines).checkpoint()
+    S.star_rejects(order_lines, repeated).write.parquet(f"{out_dir}/quarantine")
+    return S.star_lines(order_lines, repeated).select(*S.FACT_COLUMNS)
 
 
 def star_model(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:

@@ -28,6 +28,12 @@ def _keys_present() -> Column:
     return cond
 
 
+def repeated_row_ids(order_lines: DataFrame) -> DataFrame:
+    """``_repeated``: the row_ids on two or more staging rows. Only that column is read."""
+    return (order_lines.groupBy(F.col("row_id").alias("_repeated"))
+            .agg(F.count(F.lit(1)).alias("_lines")).where("_lines > 1").select("_repeated"))
+
+
 def row_versions(order_lines: DataFrame) -> DataFrame:
     """One row per row_id with ``lo`` and ``hi``, its smallest and largest whole row.
 
@@ -42,48 +48,38 @@ def row_versions(order_lines: DataFrame) -> DataFrame:
     return order_lines.groupBy("row_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
 
 
-def _single_version(versions: DataFrame) -> DataFrame:
-    return (versions.where(F.col("lo").eqNullSafe(F.col("hi")))
-            .select("row_id", "lo.*"))
-
-
-def star_lines(order_lines: DataFrame) -> DataFrame:
-    """The rows the star fact holds: single-version row_ids with all four keys present.
+def single_version_lines(order_lines: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """One line per row_id, without the row_ids seen with two different rows.
 
-    Few row_ids occur more than once. Counting them reads one column, and the
-    lines that occur once pass with only the columns a report needs; whole
-    rows are compared for the repeated row_ids alone.
+    Few row_ids occur more than once (``repeated``), and whole rows are
+    compared for those alone; all others pass with only the columns that the
+    reader needs.
     """
-    repeated = (order_lines.groupBy(F.col("row_id").alias("_repeated"))
-                .agg(F.count(F.lit(1)).alias("_lines")).where("_lines > 1").select("_repeated"))
+    repeated = repeated_row_ids(order_lines) if repeated is None else repeated
     same_id = F.col("row_id").eqNullSafe(F.col("_repeated"))
-    once = (order_lines.where(_keys_present()).join(repeated, same_id, "left_anti")
-            .select(*ORDER_LINE_COLUMNS))
+    once = order_lines.join(repeated, same_id, "left_anti").select(*ORDER_LINE_COLUMNS)
     again = row_versions(order_lines.join(repeated, same_id, "left_semi"))
-    return once.unionByName(star_lines_of(again))
+    return once.unionByName(again.where(F.col("lo").eqNullSafe(F.col("hi"))).select("row_id", "lo.*"))
 
 
-def star_lines_of(versions: DataFrame) -> DataFrame:
-    """Star lines from the per-row_id versions."""
-    return _single_version(versions).where(_keys_present())
+def star_lines(order_lines: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """The rows the star fact holds: single-version row_ids with all four keys present."""
+    return single_version_lines(order_lines, repeated).where(_keys_present())
 
 
-def conflicting_row_ids(versions: DataFrame) -> DataFrame:
-    """Row ids seen with at least two different rows."""
-    return versions.where(~F.col("lo").eqNullSafe(F.col("hi"))).select("row_id")
+def conflicting_lines(order_lines: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Distinct staging rows of the row_ids seen with at least two different rows."""
+    repeated = repeated_row_ids(order_lines) if repeated is None else repeated
+    rows = order_lines.select(*ORDER_LINE_COLUMNS).join(
+        repeated, F.col("row_id").eqNullSafe(F.col("_repeated")), "left_semi").distinct()
+    several = rows.groupBy(F.col("row_id").alias("_several")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return rows.join(several, F.col("row_id").eqNullSafe(F.col("_several")), "left_semi")
 
 
-def star_rejects(order_lines: DataFrame) -> DataFrame:
+def star_rejects(order_lines: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Distinct staging rows the star fact leaves out, each with its reason."""
-    return star_rejects_of(order_lines, row_versions(order_lines))
-
-
-def star_rejects_of(order_lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Rejected rows: every distinct version of a conflicting row_id, and null-key lines."""
-    conflicts = (order_lines.select(*ORDER_LINE_COLUMNS)
-                 .join(conflicting_row_ids(versions), "row_id", "left_semi").distinct()
-                 .withColumn("reason", F.lit("conflicting_row_id")))
-    null_keys = (_single_version(versions).where(~_keys_present())
+    conflicts = conflicting_lines(order_lines, repeated).withColumn("reason", F.lit("conflicting_row_id"))
+    null_keys = (single_version_lines(order_lines, repeated).where(~_keys_present())
                  .withColumn("reason", F.lit("null_key")))
     return conflicts.unionByName(null_keys)
 
@@ -127,18 +123,15 @@ def dim_sub_category(order_lines: DataFrame) -> DataFrame:
                             F.count(F.lit(1)).over(Window.partitionBy("sub_category")))
 
 
-def key_violations(order_lines: DataFrame) -> DataFrame:
+def key_violations(order_lines: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Values that break the star keys, with the number of versions each has.
 
     * ``row_id``: distinct whole rows per row_id (exact repeats are one)
     * ``product_id``: distinct names per product id (null is one name)
     * ``sub_category``: distinct parent categories per sub-category
     """
-    rest = [c for c in ORDER_LINE_COLUMNS if c != "row_id"]
-    conflicts = order_lines.join(conflicting_row_ids(row_versions(order_lines)), "row_id",
-                                 "left_semi")
-    rows = (conflicts.groupBy("row_id")
-            .agg(F.countDistinct(F.struct(*rest)).alias("versions"))
+    rows = (conflicting_lines(order_lines, repeated).groupBy("row_id")
+            .agg(F.count(F.lit(1)).alias("versions"))
             .select(F.lit("row_id").alias("key_name"),
                     F.col("row_id").cast("string").alias("key_value"),
                     F.col("versions").cast("long").alias("versions")))

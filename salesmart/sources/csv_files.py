@@ -1,7 +1,7 @@
 """Raw CSV files: order-line exports, the keyed model's raw staging, and the returns file.
 
 Order-line exports use the landed-file dialect (see ``sources.landing``):
-they are read as text lines and parsed by the same JVM-side tokenizer, so
+they are read as text lines and parsed in the same way, so
 quoted commas, doubled quotes, carriage returns and bad lines are handled
 exactly as in a landed upload, and every line keeps its source file.
 """

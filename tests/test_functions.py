@@ -44,6 +44,11 @@ def test_accents_fold_in_every_script(spark):
     rows = spark.createDataFrame(pairs, "a string, b string").select(
         fold_case_accents(F.col("a")), fold_case_accents(F.col("b"))).collect()
     assert all(a == b for a, b in rows)
+    # Vowel signs are no accents: these are different Hindi and Thai words.
+    apart = [("पुणे", "पाणी"), ("กิน", "กุน"), ("Bonn ", "Bonn")]
+    rows = spark.createDataFrame(apart, "a string, b string").select(
+        fold_case_accents(F.col("a")), fold_case_accents(F.col("b"))).collect()
+    assert all(a != b for a, b in rows)
 
 
 def test_empty_and_null_inputs(spark):

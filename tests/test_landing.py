@@ -114,3 +114,18 @@ def test_numbers_out_of_range_and_stray_carriage_returns(spark):
     assert reasons == [None, "bad_number", "bad_number", None, "bad_number", None]
     last = L.typed_rows(checked.where("line_id = 5")).first()
     assert last.order_priority == "High\r\r"
+
+
+def test_quotes_and_field_counts(spark):
+    # Made-up lines: quoted blanks and empty fields, commas in quotes, a field too few or too many.
+    fields = "7,SO-1,1/5/2015,1/7/2015,Air,Home,Paris,IdF,France,Europe,X1,Tech,Phones,Pad,2,5.00,0,3.00,1.00,High"
+    texts = [fields, fields.replace("Air", '" Air, "'), fields.replace("Pad", '""'), fields + ",",
+             fields[:-5], fields.replace("Pad", " Pad "), fields.replace("Pad", 'Pad 5" wide'),
+             fields.replace("Pad", '"a ""b"" c"'), fields.replace("Pad", "# Pad \\ x"), "#" + fields[1:]]
+    rows = [(i, "f", 2, None, t) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(
+        rows, "line_id long, file_name string, line_no int, loaded_at timestamp, line string")
+    got = I.L.checked(table)
+    assert [r.reason for r in got.orderBy("line_id").collect()] == [LR.reason(t) for t in texts]
+    typed = I.L.typed_rows(got.where("reason IS NULL"), ["line_id"]).orderBy("line_id").collect()
+    assert [tuple(r)[1:] for r in typed] == [LR.typed(t) for t in texts if LR.reason(t) is None]
