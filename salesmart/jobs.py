@@ -13,17 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.plans import approx as A
 from salesmart.plans import baskets as BK
 from salesmart.plans import builds as B
+from salesmart.plans import calendar_reports as CR
+from salesmart.plans import communities as CM
+from salesmart.plans import growth as G
 from salesmart.plans import models as MD
 from salesmart.plans import operations as OP
 from salesmart.plans import ingest as I
 from salesmart.plans import keyed as K
+from salesmart.plans import misspellings as MS
+from salesmart.plans import pricing as P
 from salesmart.plans import quality as Q
+from salesmart.plans import refresh as RF
 from salesmart.plans import sales_analysis as SA
 from salesmart.plans import snow_reports as SR
 from salesmart.plans import snowflake as SF
 from salesmart.plans import star as S
 from salesmart.plans import star_reports as R
 from salesmart.session import fresh_dir, shared_dir, table_path
+from salesmart.streaming import corrections as C
 from salesmart.streaming import landing_stream as ST
 from salesmart.sources.returns import clean_returns
 from salesmart.sources.csv_files import store_table
@@ -604,3 +611,70 @@ def canonical_star_reports(spark, tables_dir):
     return B.canonical_star_reports(spark, order_lines(spark, tables_dir),
                                     returned_orders(spark, tables_dir),
                                     fresh_dir(spark, "canonical_star"))
+
+
+# Loads into the stored star model, prices, calendars and drivers
+
+def refresh_star(spark, tables_dir):
+    """Build the star model, load the landed files into it, and report what each order year gained."""
+    return RF.refresh_star(spark, order_lines(spark, tables_dir), upload_lines(spark, tables_dir),
+                           fresh_dir(spark, "refreshed_star"))
+
+
+def price_history(spark, tables_dir):
+    """Every price of a product with the dates it held and what it sold.
+
+    The history and the star lines with the price valid on their date are stored.
+    """
+    out, lines = fresh_dir(spark, "price_history"), _star(spark, tables_dir)
+    days = store_table(P.priced_days(lines), f"{out}/days")
+    P.lines_at_valid_price(lines, days).write.parquet(f"{out}/lines")
+    return store_table(P.price_history(days), f"{out}/history")
+
+
+def discount_elasticity(spark, tables_dir):
+    """Units that each product's lines sell more per point of discount."""
+    return P.discount_elasticity(_star(spark, tables_dir))
+
+
+def profit_bridge(spark, tables_dir):
+    """Each category's yearly profit change split by cause."""
+    return P.profit_bridge(_star(spark, tables_dir))
+
+
+def orders_in_transit(spark, tables_dir):
+    """Orders and their value that wait for shipment on each day."""
+    return CR.orders_in_transit(_star(spark, tables_dir))
+
+
+def revenue_anomalies(spark, tables_dir):
+    """Months in which a country's revenue in a category breaks out of its trend and season."""
+    return CR.revenue_anomalies(_star(spark, tables_dir))
+
+
+def distinct_orders_any_range(spark, tables_dir):
+    """Different orders per segment in every range of months, from stored daily summaries."""
+    path = fresh_dir(spark, "daily_orders")
+    CR.add_daily_orders(order_lines(spark, tables_dir), path)
+    return CR.distinct_orders_any_range(spark, path)
+
+
+def growth_drivers(spark, tables_dir):
+    """Combinations of place, segment and product group that moved revenue in 2015 by one percent."""
+    return G.growth_drivers(_star(spark, tables_dir))
+
+
+def product_communities(spark, tables_dir):
+    """Groups of products that are bought together."""
+    return CM.product_communities(_star(spark, tables_dir))
+
+
+def misspelt_places(spark, tables_dir):
+    """Probable typing errors in place names, each with the right name."""
+    return MS.misspelt_places(order_lines(spark, tables_dir))
+
+
+def late_lines_stream(spark, tables_dir):
+    """Stream every landed line; corrections to order days that were already closed."""
+    return C.correct_closed_days(spark, f"{table_path(tables_dir, 'upload_lines')}*",
+                                 fresh_dir(spark, "corrections"))

@@ -52,7 +52,7 @@ def landed_stream(spark: SparkSession, folder: str, file_glob: str | None = None
     return reader.parquet(folder)
 
 
-def _batch_prefix(batch_id: int) -> str:
+def batch_prefix(batch_id: int) -> str:
     return f"batch-{batch_id:012d}-"
 
 
@@ -78,7 +78,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
     ensure_checkpoint_dir(spark)
     log = CommitLog(spark, out_dir)
     runs = log.runs()
-    prefix = _batch_prefix(batch_id)
+    prefix = batch_prefix(batch_id)
     if runs is not None and runs.where(F.col("run_id").startswith(prefix)).limit(1).count() > 0:
         return
     run_id = prefix + new_run_id()
