@@ -20,3 +20,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, parts: int = 64
+                ) -> DataFrame:
+    """Inner join of ``rows`` with ``lookup``, which holds each key once, without a hot key in one task.
+
+    A key on a thousandth of the rows or more, of which there are a thousand
+    at most, is dealt over ``parts`` by the hash of ``spread_by``, and its
+    lookup row is repeated for each part. All other keys join as they are.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("n")).scalar()
+    hot = F.broadcast(counts.where(F.col("_rows") * 1000 >= total).select(key, F.lit(parts).alias("_parts")))
+    part = F.when(F.col("_parts").isNotNull(), F.pmod(F.xxhash64(spread_by), F.col("_parts"))).otherwise(0)
+    dealt = rows.join(hot, key, "left").withColumn("_part", part.cast("int")).drop("_parts")
+    repeated = lookup.join(hot, key, "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
+    return dealt.join(repeated, [key, "_part"]).drop("_part")

@@ -271,12 +271,9 @@ def new_snowflake_rows(order_lines: DataFrame, existing: dict[str, DataFrame | N
 
 def snowflake_fact_rows(order_lines: DataFrame, locations: DataFrame, start: int) -> DataFrame:
     """Complete-place lines matched to their location on all four columns, numbered from start."""
-    lines = SF.snowflake_lines(order_lines)
-    numbered = dense_ids(lines, SF.transaction_order(), "transaction_id", start)
-    return (numbered.join(locations.select("location_id", *SF.PLACE), SF.PLACE)
-            .select("transaction_id", "order_id", "order_date", "ship_date", "ship_mode",
-                    "order_priority", "customer_segment", "location_id", "product_id",
-                    "quantity", "discount_perc", "unit_shipping_cost"))
+    placed = SF.snowflake_lines(order_lines).join(locations.select("location_id", *SF.PLACE), SF.PLACE)
+    return dense_ids(placed, SF.transaction_order(), "transaction_id", start,
+                     keep=SF.FACT_COLUMNS[1:]).select(*SF.FACT_COLUMNS)
 
 
 def merge_snowflake_dimensions(spark: SparkSession, order_lines: DataFrame,
@@ -294,8 +291,7 @@ def merge_snowflake_dimensions(spark: SparkSession, order_lines: DataFrame,
     if with_fact:
         locations = existing["dim_location"].unionByName(added["dim_location"])
         start = max_id(existing["fact_transaction"], "transaction_id") + 1
-        fact = snowflake_fact_rows(order_lines, locations, start).checkpoint()
-        log.append("fact_transaction", fact, run_id)
+        log.append("fact_transaction", snowflake_fact_rows(order_lines, locations, start), run_id)
         dropped = order_lines.where(~SF._not_null(SF.PLACE))
         log.append("fact_dropped", dropped.withColumn("reason", F.lit("missing_location")), run_id)
     log.commit(run_id, "merge")
@@ -377,14 +373,14 @@ def build_keyed(spark: SparkSession, order_lines: DataFrame, out_dir: str) -> Da
     """Write the four lookups and the fact with stored profit; return written row counts."""
     log = CommitLog(spark, out_dir)
     run_id = new_run_id()
-    names = K.keyed_name_dims(order_lines)
+    names, regions = K.keyed_name_dims(order_lines), K.keyed_dim_region(order_lines)
     tables = {
         "dim_product": K.lookup(names, "product", "product_id", "product_name"),
         "dim_category": K.lookup(names, "category", "category_id", "category_name"),
         "dim_sub_category": K.lookup(names, "sub_category", "sub_category_id",
                                      "sub_category_name"),
-        "dim_region": K.keyed_dim_region(order_lines),
-        "fact_transaction": K.fact_keyed(order_lines),
+        "dim_region": regions,
+        "fact_transaction": K.fact_keyed(order_lines, names, regions),
     }
     for name in KEYED_TABLES:
         log.append(name, tables[name], run_id)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import measures as M
 from salesmart.functions.text import priority_label_trim_first
+from salesmart.operators.joins import spread_join
 from salesmart.plans.snowflake import resolved_products, snowflake_lines
 from salesmart.plans.star_reports import year_range
 from salesmart.sources.returns import order_key, returned_keys
@@ -39,13 +40,15 @@ def product_partials(lines: DataFrame, group_cols: Sequence[str | Column]) -> Da
                  F.count_if(has_ship).alias("np")))
 
 
-def priced_partials(lines: DataFrame, products: DataFrame,
-                    group_cols: Sequence[str | Column]) -> DataFrame:
+def priced_partials(lines: DataFrame, products: DataFrame, group_cols: Sequence[str | Column],
+                    spread_by: str | None = None) -> DataFrame:
     """Partials joined to product values, with the exact money terms of each row.
 
     ``gross`` = price * q, ``net`` = price * (1 - d/100) * q and
     ``profit`` = price * (1 - d/100) * qp - cost * qp - sp. A null operand
-    makes a term null, exactly as it makes each of its lines null.
+    makes a term null, exactly as it makes each of its lines null. With a
+    group column as fine as the lines (``spread_by``), a product on many lines
+    is joined in several parts.
     """
     partials = product_partials(lines, group_cols)
     p = products.select("product_id", F.col("product_name").alias("p_name"),
@@ -53,7 +56,8 @@ def priced_partials(lines: DataFrame, products: DataFrame,
                         F.col("unit_manufacturing_cost").alias("p_cost"),
                         F.col("sub_category").alias("p_sub_category"),
                         F.col("category").alias("p_category"))
-    joined = partials.join(p, "product_id")
+    joined = (partials.join(p, "product_id") if spread_by is None
+              else spread_join(partials, p, "product_id", spread_by))
     net_unit = M.net_unit("p_price", "discount_perc")
     profit_ok = F.col("p_price").isNotNull() & F.col("p_cost").isNotNull() \
         & F.col("discount_perc").isNotNull()
@@ -66,9 +70,10 @@ def priced_partials(lines: DataFrame, products: DataFrame,
 
 
 def _priced(order_lines: DataFrame, wh: dict[str, DataFrame],
-            group_cols: Sequence[str | Column], lines: DataFrame | None = None) -> DataFrame:
+            group_cols: Sequence[str | Column], lines: DataFrame | None = None,
+            spread_by: str | None = None) -> DataFrame:
     lines = snowflake_lines(order_lines) if lines is None else lines
-    return priced_partials(lines, resolved_products(order_lines, wh), group_cols)
+    return priced_partials(lines, resolved_products(order_lines, wh), group_cols, spread_by)
 
 
 def _top(df: DataFrame, value: str, key: str, k: int) -> DataFrame:
@@ -151,8 +156,9 @@ def snow_return_rate_by_category(order_lines: DataFrame, wh: dict[str, DataFrame
                                  returns: DataFrame) -> DataFrame:
     """Share of orders returned per product category, counting only returns flagged Yes."""
     products = resolved_products(order_lines, wh).select("product_id", "category")
-    pairs = (snowflake_lines(order_lines).select("order_id", "product_id")
-             .join(products, "product_id").select("category", "order_id").distinct())
+    sold = snowflake_lines(order_lines).select("order_id", "product_id")
+    pairs = (spread_join(sold, products, "product_id", "order_id")
+             .select("category", "order_id").distinct())
     return _snow_return_rate(pairs, returns, "category", "return_rate")
 
 
@@ -236,7 +242,7 @@ def snow_shipping_outliers(order_lines: DataFrame, factor: int = 3) -> DataFrame
 
 def snow_order_value_segments(order_lines: DataFrame, wh: dict[str, DataFrame]) -> DataFrame:
     """Band orders by gross value at product prices; 100 to 500 inclusive is Medium."""
-    values = (_priced(order_lines, wh, ["order_id"])
+    values = (_priced(order_lines, wh, ["order_id"], spread_by="order_id")
               .groupBy("order_id").agg(M.exact_sum(F.col("gross"), 2).alias("order_value")))
     v = F.col("order_value")
     band = (F.when(v < 100, F.lit("Low")).when((v >= 100) & (v <= 500), F.lit("Medium"))

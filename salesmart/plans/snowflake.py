@@ -112,6 +112,11 @@ def dim_location_full(order_lines: DataFrame) -> DataFrame:
     return dense_ids(places, PLACE, "location_id").select("location_id", *PLACE)
 
 
+FACT_COLUMNS = ["transaction_id", "order_id", "order_date", "ship_date", "ship_mode", "order_priority",
+                "customer_segment", "location_id", "product_id", "quantity", "discount_perc",
+                "unit_shipping_cost"]
+
+
 def transaction_order() -> list[Column]:
     """Fact numbering order: row_id, then every other staging column, nulls first."""
     return [F.col(c).asc_nulls_first() for c in ORDER_LINE_COLUMNS]
@@ -122,10 +127,8 @@ def fact_snowflake(order_lines: DataFrame) -> DataFrame:
     lines = snowflake_lines(order_lines)
     locations = dim_location_full(order_lines)
     placed = lines.join(locations, PLACE)
-    return (dense_ids(placed, transaction_order(), "transaction_id")
-            .select("transaction_id", "order_id", "order_date", "ship_date", "ship_mode",
-                    "order_priority", "customer_segment", "location_id", "product_id",
-                    "quantity", "discount_perc", "unit_shipping_cost"))
+    return dense_ids(placed, transaction_order(), "transaction_id",
+                     keep=FACT_COLUMNS[1:]).select(*FACT_COLUMNS)
 
 
 def stored_products(wh: dict[str, DataFrame]) -> DataFrame:
@@ -166,7 +169,5 @@ def fact_snowflake_city(order_lines: DataFrame) -> DataFrame:
     lines = snowflake_lines(order_lines)
     locations = snow_dim_location(order_lines)
     placed = lines.join(locations, PLACE)
-    return (dense_ids(placed, transaction_order(), "transaction_id")
-            .select("transaction_id", "order_id", "order_date", "ship_date", "ship_mode",
-                    "order_priority", "customer_segment", "location_id", "product_id",
-                    "quantity", "discount_perc", "unit_shipping_cost"))
+    return dense_ids(placed, transaction_order(), "transaction_id",
+                     keep=FACT_COLUMNS[1:]).select(*FACT_COLUMNS)

@@ -70,3 +70,17 @@ def test_pairs_of_a_huge_order_match_a_plain_self_join(spark):
     want = sorted(tuple(r) for r in a.join(b, "order_id").where(F.col("x") < F.col("y")).collect())
     assert got == want
     assert sum(1 for r in got if r[0] == "big") == 60 * 59 // 2
+
+
+def test_a_hot_product_joins_in_parts(spark, hot_lines):
+    from salesmart.operators.joins import spread_join
+
+    products = hot_lines.select("product_id").distinct().withColumn("name", F.lower("product_id"))
+    sold = hot_lines.select("row_id", "order_id", "product_id")
+    joined = spread_join(sold, products, "product_id", "order_id")
+    want = sold.join(products, "product_id")
+    assert joined.exceptAll(want.select(joined.columns)).isEmpty() and joined.count() == want.count()
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner, ((product_id" in plan and "_part#" in plan.split("Join Inner, ")[1].split("\n")[0]
+    parts = sold.where("product_id = 'HOT'").groupBy(F.pmod(F.xxhash64("order_id"), F.lit(64))).count()
+    assert parts.agg(F.max("count")).first()[0] < 0.6 * sold.where("product_id = 'HOT'").count()
