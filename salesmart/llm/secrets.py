@@ -3,15 +3,17 @@
 Assignments, access identifiers and long hex strings are reported wherever
 they stand. An identifier, a random-looking string or an address alone means
 little; an identifier and a random string close to each other are a
-credential. Such parts are linked by sweeping each document's spans in text
-order, once from either end, so a text with very many parts stays linear.
+credential, and an address near both tells where it is valid. Such parts are
+linked by an interval join within each document: spans meet in the stretches of
+text that they reach, so a text with very many parts stays linear.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.storage import stored
 from salesmart.llm.text import whole
 
 # Name, pattern, the group whose length counts, its least length.
@@ -66,37 +68,46 @@ def find_spans(docs: DataFrame) -> DataFrame:
                      F.when(kept, F.col("end")).alias("end"))
 
 
-def _near(wanted: Column, scope: int) -> Column:
-    """Whether a wanted span lies within ``scope`` characters on either side."""
-    forward = (Window.partitionBy("row").orderBy("start", "end", "kind")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    backward = (Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end"), F.desc("kind"))
-                .rowsBetween(Window.unboundedPreceding, -1))
-    before = F.max(F.when(wanted, F.col("end"))).over(forward)
-    after = F.min(F.when(wanted, F.col("start"))).over(backward)
-    return F.coalesce(F.col("start") - before < scope, F.lit(False)) | F.coalesce(
-        after - F.col("end") < scope, F.lit(False))
+def _meeting(spans: DataFrame, others: DataFrame, reach: int) -> DataFrame:
+    """``spans`` joined with those of ``others`` less than ``reach`` characters away (0: overlapping).
 
-
-def linked_spans(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """Clear spans, and the weak identifiers and secrets that complete each other.
-
-    A weak secret counts near an identifier (weak or clear) or an address, a
-    weak identifier near a secret. Weak spans that touch a clear span or lie
-    in an address add nothing and are left out.
+    The columns of ``others`` get a leading underscore. A pair may come up more than once.
+    """
+    stretch = lambda first, last: F.explode(F.sequence(F.floor(first / SCOPE), F.floor(last / SCOPE)))
+    near = others.select(*[F.col(c).alias(f"_{c}") for c in others.columns]).withColumn(
+        "_there", stretch(F.col("_start") - reach, F.col("_end") + reach))
+    return spans.withColumn("_here", stretch(F.col("start"), F.col("end"))).join(
+        near, (F.col("row") == F.col("_row")) & (F.col("_here") == F.col("_there"))
+        & (F.col("start") < F.col("_end") + reach) & (F.col("_start") < F.col("end") + reach)).drop("_here", "_there")
+
+
+def linked_credentials(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
+    """(row, secret, identifier, endpoint) of the weak parts that complete each other.
+
+    Each part is a span (kind, start, end). A weak secret counts within
+    ``scope`` characters of an identifier, weak or clear; there is one row for
+    each such identifier. ``endpoint`` is the first address near the two, null
+    without one. Weak parts that overlap a clear span or an address are part of
+    that and link with nothing.
     """
-    kind = F.col("kind")
-    is_kind = lambda *names: kind.isin([KINDS.index(n) for n in names])
-    clear = is_kind(*[n for n, *_ in CLEAR])
-    marked = spans.withColumns({
-        "_inside": _near(clear | is_kind("endpoint"), 0),
-        "_by_identifier": _near(is_kind("identifier", "access", "endpoint"), scope),
-        "_by_secret": _near(is_kind("secret"), scope),
-    })
-    linked = (is_kind("secret") & F.col("_by_identifier")
-              | is_kind("identifier") & F.col("_by_secret")) & ~F.col("_inside")
-    return marked.withColumn("kind", F.when(clear | linked, kind)).drop(
-        "_inside", "_by_identifier", "_by_secret")
+    of = lambda *names: spans.where(F.col("kind").isin([KINDS.index(n) for n in names]))
+    key = ["row", "kind", "start", "end"]
+    weak = of("identifier", "secret")
+    covered = _meeting(weak, of("assign", "access", "hex", "endpoint").select(*key), 0).select(*key).distinct()
+    free = weak.join(covered, key, "left_anti")
+    identifiers = free.where(F.col("kind") == KINDS.index("identifier")).unionByName(of("access")).select(*key)
+    secrets = free.where(F.col("kind") == KINDS.index("secret")).select(*key)
+    part = lambda prefix: F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in key[1:]])
+    pairs = _meeting(secrets, identifiers, scope).select(
+        "row", part("").alias("secret"), part("_").alias("identifier"),
+        F.least("start", "_start").alias("start"), F.greatest("end", "_end").alias("end")).distinct()
+    placed = _meeting(pairs, of("endpoint").select(*key), scope).groupBy("row", "secret", "identifier").agg(
+        F.min(F.struct(F.col("_start").alias("start"), F.col("_end").alias("end"))).alias("place"))
+    endpoint = F.when(F.col("place").isNotNull(), F.struct(
+        F.lit(KINDS.index("endpoint")).alias("kind"), F.col("place.start").alias("start"),
+        F.col("place.end").alias("end")))
+    return pairs.join(placed, ["row", "secret", "identifier"], "left").select(
+        "row", "secret", "identifier", endpoint.alias("endpoint"))
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -105,20 +116,29 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     ``n_assign``, ``n_access`` and ``n_hex`` count the clear ones;
     ``base_spans`` and ``spans`` list the clear and all spans as
     ``kind:start:end`` in code points, ordered by start and then kind, joined
-    by commas; ``base_sha256`` is the digest of ``base_spans``. Null texts are
+    by commas; ``base_sha256`` is the digest of ``base_spans``. ``credentials``
+    joins the spans that belong together by ``+``. Null texts are
     empty, repeated rows keep a row each, an empty table gives no rows.
     """
-    spans = linked_spans(find_spans(docs), scope)
-    names = F.array(*[F.lit(n) for n in KINDS])
-    found = F.array_sort(F.collect_list(F.when(
-        F.col("kind").isNotNull(), F.struct("start", "kind", "end"))))
+    spans = stored(find_spans(docs), "secret-spans")
+    linked = linked_credentials(spans, scope).groupBy("row").agg(
+        F.collect_set(F.struct("identifier", "secret", "endpoint")).alias("_linked"))
+    clear = F.col("kind") < len(CLEAR)
     per_doc = spans.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), found.alias("_all"),
+        F.first("doc_id").alias("doc_id"),
+        F.collect_list(F.when(clear, F.struct("start", "kind", "end"))).alias("_clear"),
         *[F.count_if(F.col("kind") == k).alias(f"n_{n}") for k, (n, *_) in enumerate(CLEAR)])
-    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
-    return (per_doc
-            .withColumn("base_spans", joined(F.filter("_all", lambda s: s["kind"] < len(CLEAR))))
+    names = F.array(*[F.lit(n) for n in KINDS])
+    text = lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))
+    joined = lambda spans: F.array_join(F.transform(F.array_sort(spans), text), ",")
+    parts = F.array_compact(F.flatten(F.transform("_linked", lambda c: F.array(
+        *[F.when(c[p].isNotNull(), F.struct(c[p]["start"].alias("start"), c[p]["kind"].alias("kind"),
+                                            c[p]["end"].alias("end")))
+          for p in ("identifier", "secret", "endpoint")]))))
+    credentials = F.transform(F.array_sort("_linked"), lambda c: F.concat_ws(
+        "+", text(c["identifier"]), text(c["secret"]), F.when(c["endpoint"].isNotNull(), text(c["endpoint"]))))
+    return (per_doc.join(linked, "row", "left").withColumn("base_spans", joined(F.col("_clear")))
             .select("doc_id", "n_assign", "n_access", "n_hex",
                     F.sha2("base_spans", 256).alias("base_sha256"),
-                    joined(F.col("_all")).alias("spans"), "base_spans"))
+                    joined(F.array_union("_clear", F.coalesce(parts, F.array()))).alias("spans"),
+                    F.coalesce(F.array_join(credentials, ","), F.lit("")).alias("credentials"), "base_spans"))
