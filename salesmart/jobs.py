@@ -24,6 +24,7 @@ from salesmart.plans import misspellings as MS
 from salesmart.plans import pricing as P
 from salesmart.plans import quality as Q
 from salesmart.plans import refresh as RF
+from salesmart.plans import restatements as RS
 from salesmart.plans import sales_analysis as SA
 from salesmart.plans import snow_reports as SR
 from salesmart.plans import snowflake as SF
@@ -621,6 +622,12 @@ def refresh_star(spark, tables_dir):
                            fresh_dir(spark, "refreshed_star"))
 
 
+def report_restatements(spark, tables_dir):
+    """Load the landed files into the star model, and list the published report rows that changed."""
+    return RS.report_restatements(spark, order_lines(spark, tables_dir), upload_lines(spark, tables_dir),
+                                  returned_orders(spark, tables_dir), fresh_dir(spark, "restatements"))
+
+
 def price_history(spark, tables_dir):
     """Every price of a product with the dates it held and what it sold.
 

@@ -1,516 +1,72 @@
--- run_snowflake_reports: the same result in DuckDB SQL over the stored tables.
-SELECT 'snow_gross_revenue' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT CAST(sum(gross) AS DECIMAL(38,2)) AS total_gross_revenue FROM pl
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_net_revenue' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT CAST(sum(net) AS DECIMAL(38,6)) AS total_net_revenue FROM pl
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_total_profit' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT CAST(sum(profit) AS DECIMAL(38,6)) AS total_profit FROM pl
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_orders_by_segment' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT customer_segment, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders FROM snow GROUP BY customer_segment
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_top_products' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT p_name AS product_name, CAST(sum(quantity) AS BIGINT) AS total_sold FROM pl
-GROUP BY p_name ORDER BY total_sold DESC NULLS LAST, product_name NULLS FIRST LIMIT 5
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_monthly_revenue' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT strftime(order_date, '%Y-%m') AS month, CAST(sum(gross) AS DECIMAL(38,2)) AS gross_revenue
-FROM pl WHERE order_date >= DATE '2015-01-01' AND order_date < DATE '2016-01-01'
-GROUP BY month ORDER BY month
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_best_margin' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT p_sub AS sub_category,
-  CASE WHEN sum(quantity * p_price) <> 0 THEN CAST(sum(quantity * (p_price - p_cost)) AS DOUBLE) / CAST(sum(quantity * p_price) AS DOUBLE) END AS profit_margin
-FROM pl GROUP BY p_sub ORDER BY profit_margin DESC NULLS LAST, sub_category NULLS FIRST LIMIT 1
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_return_rate_by_continent' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id),
-ret AS (SELECT DISTINCT upper(regexp_replace(order_id, '^[ \r\n]+|[ \r\n]+$', '', 'g')) AS k FROM returned_orders
-  WHERE order_id IS NOT NULL AND lower(regexp_replace(returned, '^[ \r\n]+|[ \r\n]+$', '', 'g')) = 'yes'),
-pairs AS (SELECT DISTINCT continent, order_id FROM snow)
-SELECT continent,
-  CASE WHEN count(order_id) <> 0 THEN 100.0::DOUBLE * count(CASE WHEN ret.k IS NOT NULL THEN order_id END) / count(order_id) END AS return_rate_percentage
-FROM pairs LEFT JOIN ret ON upper(regexp_replace(pairs.order_id, '^[ \r\n]+|[ \r\n]+$', '', 'g')) = ret.k
-GROUP BY continent
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_loss_products' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT p_name AS product_name, CAST(sum(profit) AS DECIMAL(38,6)) AS total_profit FROM pl
-GROUP BY p_name HAVING sum(profit) < 0 ORDER BY total_profit, product_name NULLS FIRST
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_discount_volume' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT CAST(round(discount_perc, 2) AS DECIMAL(5,2)) AS discount, CAST(sum(quantity) AS BIGINT) AS total_order_volume
-FROM snow GROUP BY 1 ORDER BY discount NULLS FIRST
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_return_rate_by_category' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id),
-ret AS (SELECT DISTINCT upper(regexp_replace(order_id, '^[ \r\n]+|[ \r\n]+$', '', 'g')) AS k FROM returned_orders
-  WHERE order_id IS NOT NULL AND lower(regexp_replace(returned, '^[ \r\n]+|[ \r\n]+$', '', 'g')) = 'yes'),
-pairs AS (SELECT DISTINCT p.category, l.order_id FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT category,
-  CASE WHEN count(order_id) <> 0 THEN 100.0::DOUBLE * count(CASE WHEN ret.k IS NOT NULL THEN order_id END) / count(order_id) END AS return_rate
-FROM pairs LEFT JOIN ret ON upper(regexp_replace(pairs.order_id, '^[ \r\n]+|[ \r\n]+$', '', 'g')) = ret.k
-GROUP BY category
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_best_ship_mode' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT ship_mode, CAST(sum(profit) AS DECIMAL(38,6)) AS profit FROM pl
-GROUP BY ship_mode ORDER BY profit DESC NULLS LAST, ship_mode NULLS FIRST LIMIT 1
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_high_priority_pct' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT CASE WHEN count(order_priority) > 0 THEN
-  CAST(CAST(((20000 * count(CASE WHEN lower(replace(trim(order_priority, ' '), chr(13), '')) = 'high' THEN 1 END) + count(*)) // (2 * count(*))) * 0.01 AS DECIMAL(5,2)) AS VARCHAR) || '%' END AS high_priority_percent
-FROM snow
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_avg_profit_by_segment' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT customer_segment,
-  CASE WHEN count(profit) > 0 THEN CAST(sum(profit) AS DOUBLE) / CAST(count(profit) AS DOUBLE) END AS avg_profit
-FROM pl GROUP BY customer_segment
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_yearly_revenue' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-SELECT p_cat AS category, CAST(year(order_date) AS INTEGER) AS year, CAST(sum(net) AS DECIMAL(38,6)) AS revenue
-FROM pl GROUP BY p_cat, year(order_date) ORDER BY category NULLS FIRST, year NULLS FIRST
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_multi_product_pct' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id),
-g AS (SELECT order_id, count(DISTINCT product_id) AS p FROM snow GROUP BY order_id)
-SELECT CASE WHEN count(order_id) > 0 THEN 100.0::DOUBLE * count(CASE WHEN p > 1 THEN 1 END) / count(order_id) END AS multi_product_percent FROM g
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_shipping_outliers' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-, s AS (SELECT sum(unit_shipping_cost) AS t, count(unit_shipping_cost) AS n FROM snow)
-SELECT order_id, quantity, unit_shipping_cost FROM snow, s WHERE unit_shipping_cost * s.n > 3 * s.t
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'snow_order_value_segments' AS report_name, CAST((SELECT count(*) FROM (
-WITH snow AS (SELECT * FROM order_lines WHERE city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND continent IS NOT NULL),
-stored AS (
-  SELECT p.product_id, p.product_name, p.unit_price, p.unit_manufacturing_cost, s.sub_category, c.category
-  FROM wh_product p LEFT JOIN wh_sub_category s USING (sub_category_id) LEFT JOIN wh_category c USING (category_id)),
-firsts AS (
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category,
-         row_number() OVER (PARTITION BY product_id ORDER BY row_id, unit_price NULLS LAST,
-                            unit_manufacturing_cost NULLS LAST, product_name NULLS LAST) AS rn
-  FROM order_lines WHERE product_id IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL),
-prod AS (
-  SELECT * FROM stored
-  UNION ALL
-  SELECT product_id, product_name, unit_price, unit_manufacturing_cost, sub_category, category
-  FROM firsts WHERE rn = 1 AND product_id NOT IN (SELECT product_id FROM wh_product)),
-pl AS (
-  SELECT l.order_id, l.order_date, l.ship_mode, l.customer_segment, l.quantity, l.discount_perc,
-         l.unit_shipping_cost, p.product_name AS p_name, p.sub_category AS p_sub, p.category AS p_cat,
-         p.unit_price AS p_price, p.unit_manufacturing_cost AS p_cost,
-         l.quantity * p.unit_price AS gross,
-         l.quantity * p.unit_price * (1 - l.discount_perc * 0.01) AS net,
-         l.quantity * (p.unit_price * (1 - l.discount_perc * 0.01) - p.unit_manufacturing_cost
-                       - l.unit_shipping_cost) AS profit
-  FROM snow l JOIN prod p ON l.product_id = p.product_id)
-, o AS (SELECT order_id, CAST(sum(gross) AS DECIMAL(38,2)) AS order_value FROM pl GROUP BY order_id)
-SELECT order_id, order_value,
-  CASE WHEN order_value < 100 THEN 'Low' WHEN order_value >= 100 AND order_value <= 500 THEN 'Medium' ELSE 'High' END AS value_segment
-FROM o
-)) AS BIGINT) AS row_count
+-- run_snowflake_reports: rows of each report. A name in braces stands for the statement of that report.
+SELECT 'snow_gross_revenue' AS report_name, (SELECT count(*) FROM (
+{snow_gross_revenue}
+)) AS row_count
+UNION ALL
+SELECT 'snow_net_revenue' AS report_name, (SELECT count(*) FROM (
+{snow_net_revenue}
+)) AS row_count
+UNION ALL
+SELECT 'snow_total_profit' AS report_name, (SELECT count(*) FROM (
+{snow_total_profit}
+)) AS row_count
+UNION ALL
+SELECT 'snow_orders_by_segment' AS report_name, (SELECT count(*) FROM (
+{snow_orders_by_segment}
+)) AS row_count
+UNION ALL
+SELECT 'snow_top_products' AS report_name, (SELECT count(*) FROM (
+{snow_top_products}
+)) AS row_count
+UNION ALL
+SELECT 'snow_monthly_revenue' AS report_name, (SELECT count(*) FROM (
+{snow_monthly_revenue}
+)) AS row_count
+UNION ALL
+SELECT 'snow_best_margin' AS report_name, (SELECT count(*) FROM (
+{snow_best_margin}
+)) AS row_count
+UNION ALL
+SELECT 'snow_return_rate_by_continent' AS report_name, (SELECT count(*) FROM (
+{snow_return_rate_by_continent}
+)) AS row_count
+UNION ALL
+SELECT 'snow_loss_products' AS report_name, (SELECT count(*) FROM (
+{snow_loss_products}
+)) AS row_count
+UNION ALL
+SELECT 'snow_discount_volume' AS report_name, (SELECT count(*) FROM (
+{snow_discount_volume}
+)) AS row_count
+UNION ALL
+SELECT 'snow_return_rate_by_category' AS report_name, (SELECT count(*) FROM (
+{snow_return_rate_by_category}
+)) AS row_count
+UNION ALL
+SELECT 'snow_best_ship_mode' AS report_name, (SELECT count(*) FROM (
+{snow_best_ship_mode}
+)) AS row_count
+UNION ALL
+SELECT 'snow_high_priority_pct' AS report_name, (SELECT count(*) FROM (
+{snow_high_priority_pct}
+)) AS row_count
+UNION ALL
+SELECT 'snow_avg_profit_by_segment' AS report_name, (SELECT count(*) FROM (
+{snow_avg_profit_by_segment}
+)) AS row_count
+UNION ALL
+SELECT 'snow_yearly_revenue' AS report_name, (SELECT count(*) FROM (
+{snow_yearly_revenue}
+)) AS row_count
+UNION ALL
+SELECT 'snow_multi_product_pct' AS report_name, (SELECT count(*) FROM (
+{snow_multi_product_pct}
+)) AS row_count
+UNION ALL
+SELECT 'snow_shipping_outliers' AS report_name, (SELECT count(*) FROM (
+{snow_shipping_outliers}
+)) AS row_count
+UNION ALL
+SELECT 'snow_order_value_segments' AS report_name, (SELECT count(*) FROM (
+{snow_order_value_segments}
+)) AS row_count

@@ -1,514 +1,104 @@
--- run_star_reports: the same result in DuckDB SQL over the stored tables.
-SELECT 'gross_revenue' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT CAST(sum(gross) AS DECIMAL(38,2)) AS total_gross_revenue FROM m
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'net_revenue' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT CAST(sum(net) AS DECIMAL(38,6)) AS total_net_revenue FROM m
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'total_profit' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT CAST(sum(profit) AS DECIMAL(38,6)) AS total_profit FROM m
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'orders_by_segment' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT customer_segment, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders FROM m GROUP BY customer_segment
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'top_products' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM m
-GROUP BY product_id ORDER BY total_quantity DESC NULLS LAST, product_id NULLS FIRST LIMIT 5
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'monthly_revenue' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT strftime(order_date, '%Y-%m') AS month, CAST(sum(gross) AS DECIMAL(38,2)) AS gross_revenue
-FROM m WHERE order_date >= DATE '2015-01-01' AND order_date < DATE '2016-01-01'
-GROUP BY month ORDER BY month
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'best_margin' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT sub_category,
-  CASE WHEN sum(unit_price * (1 - discount_perc * 0.01)) <> 0 THEN
-    CAST(sum(unit_price * (1 - discount_perc * 0.01) - unit_manufacturing_cost - unit_shipping_cost) AS DOUBLE)
-    / CAST(sum(unit_price * (1 - discount_perc * 0.01)) AS DOUBLE) END AS profit_margin
-FROM m GROUP BY sub_category ORDER BY profit_margin DESC NULLS LAST, sub_category NULLS FIRST LIMIT 1
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'return_rate_by_continent' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), city_dim AS (SELECT city, max(continent) AS continent FROM order_lines WHERE city IS NOT NULL GROUP BY city),
-ret AS (SELECT DISTINCT upper(regexp_replace(order_id, '^[ \r\n]+|[ \r\n]+$', '', 'g')) AS k
-        FROM returned_orders WHERE order_id IS NOT NULL),
-pairs AS (SELECT DISTINCT c.continent, m.order_id FROM m JOIN city_dim c USING (city))
-SELECT continent,
-  CASE WHEN count(order_id) <> 0 THEN 100.0::DOUBLE * count(CASE WHEN ret.k IS NOT NULL THEN order_id END) / count(order_id) END AS return_rate_pct
-FROM pairs LEFT JOIN ret ON upper(regexp_replace(pairs.order_id, '^[ \r\n]+|[ \r\n]+$', '', 'g')) = ret.k
-GROUP BY continent
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'loss_products' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT product_id, CAST(sum(profit) AS DECIMAL(38,6)) AS total_profit FROM m
-GROUP BY product_id HAVING sum(profit) < 0
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'discount_volume' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), g AS (SELECT discount_perc, sum(unit_price) AS s, count(unit_price) AS n, sum(quantity) AS q
-  FROM m GROUP BY discount_perc)
-SELECT discount_perc,
-  CAST(CASE WHEN n > 0 THEN sign(s) * ((2 * abs(CAST(s * 100 AS HUGEINT)) + n) // (2 * n)) * 0.01 END AS DECIMAL(14,2)) AS avg_unit_price,
-  CAST(q AS BIGINT) AS order_volume
-FROM g ORDER BY discount_perc NULLS FIRST LIMIT 25
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'return_rate_by_category' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), ret AS (SELECT DISTINCT upper(regexp_replace(order_id, '^[ \r\n]+|[ \r\n]+$', '', 'g')) AS k
-        FROM returned_orders WHERE order_id IS NOT NULL),
-pairs AS (SELECT DISTINCT category, order_id FROM m)
-SELECT category,
-  CASE WHEN count(order_id) <> 0 THEN 100.0::DOUBLE * count(CASE WHEN ret.k IS NOT NULL THEN order_id END) / count(order_id) END AS return_rate_pct
-FROM pairs LEFT JOIN ret ON upper(regexp_replace(pairs.order_id, '^[ \r\n]+|[ \r\n]+$', '', 'g')) = ret.k
-GROUP BY category
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'best_ship_mode' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT ship_mode, CAST(sum(profit) AS DECIMAL(38,6)) AS total_profit FROM m
-GROUP BY ship_mode ORDER BY total_profit DESC NULLS LAST, ship_mode NULLS FIRST LIMIT 1
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'high_priority_pct' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT CAST(CASE WHEN count(*) > 0 THEN
-  ((20000 * count(CASE WHEN lower(trim(replace(replace(order_priority, chr(13), ''), chr(10), ''), ' ')) = 'high' THEN 1 END) + count(*)) // (2 * count(*))) * 0.01 END AS DECIMAL(5,2)) AS high_priority_pct
-FROM m
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'best_city' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), c AS (SELECT city, sum(gross) AS g, count(DISTINCT order_id) AS n FROM m GROUP BY city)
-SELECT city, CASE WHEN g <> 0 AND n <> 0 THEN CAST(g AS DOUBLE) / CAST(n AS DOUBLE) END AS revenue_per_order
-FROM c ORDER BY revenue_per_order DESC NULLS LAST, city NULLS FIRST LIMIT 1
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'avg_profit_by_segment' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT customer_segment,
-  CASE WHEN count(profit) > 0 THEN CAST(sum(profit) AS DOUBLE) / CAST(count(profit) AS DOUBLE) END AS avg_profit
-FROM m GROUP BY customer_segment
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'yearly_revenue' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT category, CAST(year(order_date) AS INTEGER) AS year, CAST(sum(net) AS DECIMAL(38,6)) AS revenue
-FROM m GROUP BY category, year ORDER BY category NULLS FIRST, year NULLS FIRST
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'product_pairs' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), b AS (SELECT DISTINCT order_id, product_id FROM m WHERE order_id IS NOT NULL)
-SELECT x.product_id AS product_a, y.product_id AS product_b, CAST(count(*) AS BIGINT) AS times_bought_together
-FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
-GROUP BY 1, 2 ORDER BY times_bought_together DESC, product_a, product_b
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'multi_product_pct' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), g AS (SELECT order_id, count(DISTINCT product_id) AS p FROM m GROUP BY order_id)
-SELECT CAST(CASE WHEN count(*) > 0 THEN ((20000 * count(CASE WHEN p > 1 THEN 1 END) + count(*)) // (2 * count(*))) * 0.01 END AS DECIMAL(5,2)) AS multi_product_order_pct
-FROM g
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'shipping_outliers' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), t AS (SELECT avg(CAST(shipping AS DOUBLE)) + 2 * stddev_pop(CAST(shipping AS DOUBLE)) AS th FROM m),
-o AS (SELECT order_id, CAST(sum(shipping) AS DECIMAL(38,2)) AS total_shipping_cost FROM m GROUP BY order_id)
-SELECT order_id, total_shipping_cost FROM o, t WHERE CAST(total_shipping_cost AS DOUBLE) > t.th
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'order_value_segments' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), o AS (SELECT order_id, sum(net) AS v FROM m GROUP BY order_id)
-SELECT order_id, CASE WHEN v < 100 THEN 'Low' WHEN v < 500 THEN 'Medium' ELSE 'High' END AS value_segment FROM o
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'value_segment_distribution' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), o AS (SELECT order_id, sum(net) AS v FROM m GROUP BY order_id),
-total AS (SELECT count(DISTINCT order_id) AS n FROM m),
-b AS (SELECT CASE WHEN v < 100 THEN 'Low' WHEN v < 500 THEN 'Medium' ELSE 'High' END AS value_segment, count(*) AS order_count FROM o GROUP BY 1)
-SELECT value_segment, CAST(order_count AS BIGINT) AS order_count,
-  CAST(CASE WHEN total.n > 0 THEN ((20000 * order_count + total.n) // (2 * total.n)) * 0.01 END AS DECIMAL(7,2)) AS percentage_of_orders
-FROM b, total ORDER BY CASE value_segment WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 ELSE 3 END
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'best_ship_mode_fmt' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), s AS (SELECT ship_mode, sum(profit) AS p FROM m GROUP BY ship_mode
-  ORDER BY p DESC NULLS LAST, ship_mode NULLS FIRST LIMIT 1)
-SELECT ship_mode, CASE WHEN CAST(p AS DECIMAL(38,6)) IS NOT NULL THEN (CASE WHEN round(CAST(p AS DECIMAL(38,6)), 2) < 0 THEN '-' ELSE '' END) || format('{:,}', CAST(trunc(abs(round(CAST(p AS DECIMAL(38,6)), 2))) AS HUGEINT)) || '.' || lpad(CAST(CAST(abs(round(CAST(p AS DECIMAL(38,6)), 2)) * 100 AS HUGEINT) % 100 AS VARCHAR), 2, '0') END AS total_profit FROM s
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'high_priority_pct_fmt' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star)
-SELECT CASE WHEN count(*) > 0 THEN CAST(CAST(((20000 * count(CASE WHEN lower(trim(replace(replace(order_priority, chr(13), ''), chr(10), ''), ' ')) = 'high' THEN 1 END) + count(*)) // (2 * count(*))) * 0.01 AS DECIMAL(5,2)) AS VARCHAR) || '%' END AS high_priority_pct
-FROM m
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'best_city_fmt' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), c AS (SELECT city, sum(gross) AS g, count(DISTINCT order_id) AS n FROM m GROUP BY city),
-best AS (SELECT city, g, n, CASE WHEN g <> 0 AND n <> 0 THEN CAST(g AS DOUBLE) / CAST(n AS DOUBLE) END AS v
-  FROM c ORDER BY v DESC NULLS LAST, city NULLS FIRST LIMIT 1),
-cents AS (SELECT city, v, sign(g) * ((2 * abs(CAST(g * 100 AS HUGEINT)) + n) // (2 * n)) AS c FROM best)
-SELECT city, CASE WHEN v IS NOT NULL THEN (CASE WHEN c < 0 THEN '-' ELSE '' END) || format('{:,}', abs(c) // 100) || '.' || lpad(CAST(abs(c) % 100 AS VARCHAR), 2, '0') END AS revenue_per_order
-FROM cents
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'yearly_revenue_fmt' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), y AS (SELECT category, CAST(year(order_date) AS INTEGER) AS year, CAST(sum(net) AS DECIMAL(38,6)) AS r
-  FROM m GROUP BY category, year)
-SELECT category, year, CASE WHEN r IS NOT NULL THEN (CASE WHEN round(r, 2) < 0 THEN '-' ELSE '' END) || format('{:,}', CAST(trunc(abs(round(r, 2))) AS HUGEINT)) || '.' || lpad(CAST(CAST(abs(round(r, 2)) * 100 AS HUGEINT) % 100 AS VARCHAR), 2, '0') END AS revenue FROM y ORDER BY category NULLS FIRST, year NULLS FIRST
-)) AS BIGINT) AS row_count
-UNION ALL
-SELECT 'multi_product_pct_fmt' AS report_name, CAST((SELECT count(*) FROM (
-WITH rows_once AS (SELECT DISTINCT * FROM order_lines),
-single AS (SELECT row_id FROM rows_once GROUP BY row_id HAVING count(*) = 1),
-star AS (
-  SELECT r.* FROM rows_once r JOIN single USING (row_id)
-  WHERE city IS NOT NULL AND product_id IS NOT NULL
-    AND category IS NOT NULL AND sub_category IS NOT NULL),
-m AS (
-  SELECT *,
-         quantity * unit_price AS gross,
-         quantity * unit_price * (1 - discount_perc * 0.01) AS net,
-         quantity * unit_shipping_cost AS shipping,
-         quantity * unit_price * (1 - discount_perc * 0.01)
-           - quantity * unit_manufacturing_cost - quantity * unit_shipping_cost AS profit
-  FROM star), g AS (SELECT order_id, count(DISTINCT product_id) AS p FROM m GROUP BY order_id)
-SELECT CASE WHEN count(*) > 0 THEN CAST(CAST(((20000 * count(CASE WHEN p > 1 THEN 1 END) + count(*)) // (2 * count(*))) * 0.01 AS DECIMAL(5,2)) AS VARCHAR) || '%' END AS multi_product_order_pct
-FROM g
-)) AS BIGINT) AS row_count
+-- run_star_reports: rows of each report. A name in braces stands for the statement of that report.
+SELECT 'gross_revenue' AS report_name, (SELECT count(*) FROM (
+{gross_revenue}
+)) AS row_count
+UNION ALL
+SELECT 'net_revenue' AS report_name, (SELECT count(*) FROM (
+{net_revenue}
+)) AS row_count
+UNION ALL
+SELECT 'total_profit' AS report_name, (SELECT count(*) FROM (
+{total_profit}
+)) AS row_count
+UNION ALL
+SELECT 'orders_by_segment' AS report_name, (SELECT count(*) FROM (
+{orders_by_segment}
+)) AS row_count
+UNION ALL
+SELECT 'top_products' AS report_name, (SELECT count(*) FROM (
+{top_products}
+)) AS row_count
+UNION ALL
+SELECT 'monthly_revenue' AS report_name, (SELECT count(*) FROM (
+{monthly_revenue}
+)) AS row_count
+UNION ALL
+SELECT 'best_margin' AS report_name, (SELECT count(*) FROM (
+{best_margin}
+)) AS row_count
+UNION ALL
+SELECT 'return_rate_by_continent' AS report_name, (SELECT count(*) FROM (
+{return_rate_by_continent}
+)) AS row_count
+UNION ALL
+SELECT 'loss_products' AS report_name, (SELECT count(*) FROM (
+{loss_products}
+)) AS row_count
+UNION ALL
+SELECT 'discount_volume' AS report_name, (SELECT count(*) FROM (
+{discount_volume}
+)) AS row_count
+UNION ALL
+SELECT 'return_rate_by_category' AS report_name, (SELECT count(*) FROM (
+{return_rate_by_category}
+)) AS row_count
+UNION ALL
+SELECT 'best_ship_mode' AS report_name, (SELECT count(*) FROM (
+{best_ship_mode}
+)) AS row_count
+UNION ALL
+SELECT 'high_priority_pct' AS report_name, (SELECT count(*) FROM (
+{high_priority_pct}
+)) AS row_count
+UNION ALL
+SELECT 'best_city' AS report_name, (SELECT count(*) FROM (
+{best_city}
+)) AS row_count
+UNION ALL
+SELECT 'avg_profit_by_segment' AS report_name, (SELECT count(*) FROM (
+{avg_profit_by_segment}
+)) AS row_count
+UNION ALL
+SELECT 'yearly_revenue' AS report_name, (SELECT count(*) FROM (
+{yearly_revenue}
+)) AS row_count
+UNION ALL
+SELECT 'product_pairs' AS report_name, (SELECT count(*) FROM (
+{product_pairs}
+)) AS row_count
+UNION ALL
+SELECT 'multi_product_pct' AS report_name, (SELECT count(*) FROM (
+{multi_product_pct}
+)) AS row_count
+UNION ALL
+SELECT 'shipping_outliers' AS report_name, (SELECT count(*) FROM (
+{shipping_outliers}
+)) AS row_count
+UNION ALL
+SELECT 'order_value_segments' AS report_name, (SELECT count(*) FROM (
+{order_value_segments}
+)) AS row_count
+UNION ALL
+SELECT 'value_segment_distribution' AS report_name, (SELECT count(*) FROM (
+{value_segment_distribution}
+)) AS row_count
+UNION ALL
+SELECT 'best_ship_mode_fmt' AS report_name, (SELECT count(*) FROM (
+{best_ship_mode_fmt}
+)) AS row_count
+UNION ALL
+SELECT 'high_priority_pct_fmt' AS report_name, (SELECT count(*) FROM (
+{high_priority_pct_fmt}
+)) AS row_count
+UNION ALL
+SELECT 'best_city_fmt' AS report_name, (SELECT count(*) FROM (
+{best_city_fmt}
+)) AS row_count
+UNION ALL
+SELECT 'yearly_revenue_fmt' AS report_name, (SELECT count(*) FROM (
+{yearly_revenue_fmt}
+)) AS row_count
+UNION ALL
+SELECT 'multi_product_pct_fmt' AS report_name, (SELECT count(*) FROM (
+{multi_product_pct_fmt}
+)) AS row_count

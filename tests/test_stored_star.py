@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import pyspark.sql.functions as F
 
+import compare
+import landing_rules as LR
+import star_rules as SR
 from salesmart.plans import builds as B
+from salesmart.plans import duckdb_sql
+from salesmart.plans import restatements as RS
 from salesmart.plans import star as S
 from salesmart.plans import star_reports as R
+from salesmart.sources.tables import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
+
+STAR_REPORTS = list(B.star_reports(None, None, None))
 
 
 def _tables(spark, folder):
@@ -45,3 +53,54 @@ def test_place_spelling_changes_no_figure(spark, odd_dir, scratch):
                for name, rows in (("plain", lines), ("shouted", shouted))]
     assert figures[0].exceptAll(figures[1]).count() == 0
     assert figures[0].select("report_name").distinct().count() == len(names)
+
+
+def _reports(con) -> list[tuple]:
+    """Every star report by its DuckDB statement: name, texts and numbers of each row."""
+    rows = []
+    for name in STAR_REPORTS:
+        for row in con.execute(duckdb_sql(name)).fetchall():
+            texts = [v for v, kind in zip(row, con.description) if str(kind[1]) in ("VARCHAR", "STRING")]
+            numbers = [v if v is None else float(v) for v, kind in zip(row, con.description)
+                       if str(kind[1]) not in ("VARCHAR", "STRING")]
+            rows.append((name, *texts, *[None] * (2 - len(texts)), *numbers, *[None] * (3 - len(numbers))))
+    return rows
+
+
+def test_restated_reports(spark, odd_dir, scratch):
+    lines, returns = _tables(spark, odd_dir)
+    files = spark.read.parquet(f"{odd_dir}/upload_lines.parquet")
+    got = RS.report_restatements(spark, lines, files, returns, scratch).collect()
+
+    # The reports over staging, and over staging with the lines that the load added.
+    con = compare.duck(odd_dir)
+    before = _reports(con)
+    staged = {r.row_id for r in lines.select("row_id").collect()}
+    landed = [tuple(r) for r in files.select("line_id", "file_name", "line_no", "loaded_at", "line").collect()]
+    arrived = [dict(zip(ORDER_LINE_COLUMNS, LR.typed(r[4]))) for r in LR.first_deliveries(landed)
+               if LR.is_data(r[2], r[4]) and LR.reason(r[4]) is None]
+    added = SR.star([r for r in arrived if r["row_id"] not in staged])
+    spark.createDataFrame([tuple(r[c] for c in ORDER_LINE_COLUMNS) for r in added], ORDER_LINE_SCHEMA).unionByName(
+        lines.select(*ORDER_LINE_COLUMNS)).write.parquet(f"{scratch}/both")
+    con.execute(f"CREATE OR REPLACE VIEW order_lines AS SELECT * FROM read_parquet('{scratch}/both/*.parquet')")
+    after = _reports(con)
+
+    rounded = lambda rows: {tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r) for r in rows}
+    before, after = rounded(before), rounded(after)
+    sides = {side: rounded((r.report_name, *r[2:]) for r in got if r.side == side) for side in ("before", "after")}
+    assert added and sides == {"before": before - after, "after": after - before}
+    published = RS.published_reports(spark, scratch)
+    assert rounded(map(tuple, published.collect())) == after
+
+    # The same files again restate nothing.
+    assert RS.report_restatements(spark, lines, files, returns, scratch).isEmpty()
+
+
+def test_changed_rows_within_rounding(spark):
+    schema = "report_name string, text_1 string, text_2 string, number_1 double, number_2 double, number_3 double"
+    before = [("a", "x", None, 1.0, None, None), ("a", "y", None, 3e9, None, 0.0), ("b", None, None, None, 1.0, None)]
+    after = [("a", "x", None, 1.0 + 1e-12, None, None), ("a", "y", None, 3e9 + 30, None, 0.0),
+             ("b", None, None, 0.0, 1.0, None)]
+    got = RS.changed_rows(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)).collect()
+    assert {(r.side, r.report_name, r.number_1) for r in got} == {
+        ("before", "a", 3e9), ("after", "a", 3e9 + 30), ("before", "b", None), ("after", "b", 0.0)}
