@@ -46,6 +46,12 @@ def shingle_sets(texts: pd.Series, words: int = SHINGLE_WORDS) -> list[np.ndarra
             for a, b in zip(first[:-1], first[1:])]
 
 
+def set_codes(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent sums that together identify each set."""
+    sums = lambda codes: np.array([s.sum(dtype=np.uint64) for s in codes], np.uint64).astype(np.int64)
+    return sums(sets), sums(mixed(s + np.uint64(1)) for s in sets)
+
+
 def least_overlap(size: int, similar_pct: int) -> int:
     """Shingles that a set of ``size`` must share with any set similar to it."""
     return -(-size * similar_pct // 100)
@@ -125,24 +131,24 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT,
     of the union; ``component_id`` is the smallest doc_id reachable by links,
     the document's own if it has none. Texts without words link with nothing.
     Null texts are empty, a null doc_id comes last, repeated rows keep a row
-    each, an empty table gives no rows.
+    each, an empty table gives no rows. Different texts may share a doc_id or
+    have none; each is compared on its own.
     """
     n_docs = docs.count()
     ranges = key_ranges(n_docs, RANGE_DOCS)
-    texts, _ = chunked(docs, n_docs)
+    texts, chunks = chunked(docs, n_docs)
+    # With the text in the hash, rows that share an id or have none spread over all chunks.
+    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("long"))
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 sets = shingle_sets(part["text"], words)
-                # Two independent sums identify a set.
+                set_a, set_b = set_codes(sets)
                 yield pd.DataFrame({
                     "chunk": part["chunk"].to_numpy(), "doc_id": part["doc_id"].to_numpy(),
-                    "n_shingles": [len(s) for s in sets],
-                    "set_a": np.array([s.sum(dtype=np.uint64) for s in sets]).astype(np.int64),
-                    "set_b": np.array([mixed(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets]
-                                      ).astype(np.int64)})
+                    "n_shingles": [len(s) for s in sets], "set_a": set_a, "set_b": set_b})
 
     summary = stored(texts.mapInPandas(
         summarize, "chunk long, doc_id long, n_shingles long, set_a long, set_b long"), "shingles")
@@ -152,12 +158,19 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT,
     first = stored(first.select(*same, F.col("f.doc_id").alias("first_id"),
                                 F.col("f.chunk").alias("chunk")), "distinct-sets")
 
-    def distinct_sets(docs: pd.DataFrame, firsts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        docs = docs[docs["doc_id"].isin(firsts)].drop_duplicates("doc_id").sort_values("doc_id")
-        return docs["doc_id"].to_numpy(np.int64), shingle_sets(docs["text"], words)
+    def distinct_sets(docs: pd.DataFrame, firsts: pd.DataFrame) -> tuple[pd.DataFrame, list[np.ndarray]]:
+        """(first_id, set_a, set_b) of the chunk's first copies in a fixed order, and their sets."""
+        docs = docs[docs["doc_id"].isin(firsts["first_id"])]
+        sets = shingle_sets(docs["text"], words)
+        set_a, set_b = set_codes(sets)
+        held = pd.DataFrame({"first_id": docs["doc_id"].to_numpy(np.int64), "set_a": set_a, "set_b": set_b,
+                             "at": np.arange(len(sets))})
+        held = held.merge(firsts[["first_id", "set_a", "set_b"]]).drop_duplicates(
+            ["first_id", "set_a", "set_b"]).sort_values(["first_id", "set_a", "set_b"])
+        return held, [sets[i] for i in held["at"]]
 
     def ask(docs: pd.DataFrame, firsts: pd.DataFrame) -> pd.DataFrame:
-        _, sets = distinct_sets(docs, firsts["first_id"])
+        _, sets = distinct_sets(docs, firsts)
         sent = [s[:prefix(len(s), similar_pct)[0]] for s in sets]
         if not sent:
             return pd.DataFrame({"range": [], "chunk": [], "keys": [], "counts": [], "places": []})
@@ -178,44 +191,47 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT,
 
     def select(docs: pd.DataFrame, common: pd.DataFrame) -> pd.DataFrame:
         """Sets that share enough to have a partner, with the leaders of their rarest keys."""
-        firsts = common["first_id"][common["keys"].isna()]
+        firsts = common[common["keys"].isna()]
         common = common[common["keys"].notna()]
         keys, held, leaders = (unpacked(common[c], t) for c, t in (
             ("keys", np.uint64), ("held", np.int64), ("leaders", np.int64)))
         order = np.argsort(keys)
         keys, held, leaders = keys[order], held[order], leaders[order]
         out = []
-        ids, sets = distinct_sets(docs, firsts)
-        for place, (doc_id, s) in enumerate(zip(ids, sets)):
+        held_sets, sets = distinct_sets(docs, firsts)
+        for place, (set_a, set_b, s) in enumerate(zip(held_sets["set_a"], held_sets["set_b"], sets)):
             sent, least = prefix(len(s), similar_pct)
             at = np.searchsorted(keys, s[:sent])
             at = at[keys[np.minimum(at, len(keys) - 1)] == s[:sent]] if len(keys) else at[:0]
             if len(at) >= least:
                 rarest = at[np.lexsort((keys[at], held[at]))][:len(at) - least + 1]
                 node = (int(docs["chunk"].iloc[0]) << 32) + place
-                out.append((node, doc_id, np.unique(leaders[rarest]), s.tobytes()))
-        return pd.DataFrame(out, columns=["node", "doc_id", "leaders", "shingles"])
+                out.append((node, len(s), set_a, set_b, np.unique(leaders[rarest]), s.tobytes()))
+        return pd.DataFrame(out, columns=["node", *same, "leaders", "shingles"])
 
     by_chunk = texts.groupBy("chunk")
-    keys = by_chunk.cogroup(first.select("chunk", "first_id").groupBy("chunk")).applyInPandas(
+    keys = by_chunk.cogroup(first.groupBy("chunk")).applyInPandas(
         ask, "range long, chunk long, keys binary, counts binary, places binary")
     common = keys.groupBy("range").applyInPandas(
         shared, "chunk long, keys binary, held binary, leaders binary")
-    none = F.lit(None).cast("binary")
-    common = common.withColumn("first_id", F.lit(0).cast("long")).unionByName(first.select(
-        "chunk", "first_id", none.alias("keys"), none.alias("held"), none.alias("leaders")))
+    # Ids and codes are never null, as pandas would turn them into inexact doubles.
+    asked = ["first_id", "set_a", "set_b"]
+    common = common.withColumns({c: F.lit(0).cast("long") for c in asked}).unionByName(
+        first.select("chunk", *asked), allowMissingColumns=True)
     nodes = stored(by_chunk.cogroup(common.groupBy("chunk")).applyInPandas(
-        select, "node long, doc_id long, leaders array<long>, shingles binary"), "candidates")
+        select, "node long, n_shingles long, set_a long, set_b long, leaders array<long>, shingles binary"), "candidates")
 
     groups = connected_components(nodes.select(F.col("node").alias("a"),
                                                F.explode("leaders").alias("b")))
     links = _links_in_groups(nodes.join(groups, "node"), similar_pct)
-    components = connected_components(links)
-    member = summary.join(first.drop("chunk"), same, "left").join(
-        components.withColumnRenamed("node", "first_id"), "first_id", "left")
+    linked = (connected_components(links).join(nodes.select("node", *same), "node")
+              .join(first.drop("chunk"), same).select(*same, "first_id", "component"))
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    linked = linked.join(smallest, "component").select(*same, "smallest")
+    member = summary.join(first.drop("chunk").join(linked, same, "left"), same, "left")
     return member.select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
-        F.nullif(F.coalesce("component", "first_id", "doc_id"), F.lit(NO_ID)).alias("component_id"))
+        F.nullif(F.coalesce("smallest", "first_id", "doc_id"), F.lit(NO_ID)).alias("component_id"))
 
 
 def _links_in_groups(nodes: DataFrame, similar_pct: int, group_docs: int = GROUP_DOCS) -> DataFrame:
@@ -228,15 +244,15 @@ def _links_in_groups(nodes: DataFrame, similar_pct: int, group_docs: int = GROUP
     blocks = F.ceil(F.col("_n") / group_docs).cast("int")
     dealt = (nodes.join(sizes, "component")
              .withColumn("_blocks", blocks)
-             .withColumn("_own", F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int"))
+             .withColumn("_own", F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-             .select("component", "doc_id", "shingles", F.least("_own", "_other").alias("_i"),
+             .select("component", "node", "shingles", F.least("_own", "_other").alias("_i"),
                      F.greatest("_own", "_other").alias("_j")))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id", ignore_index=True)
+        rows = rows.sort_values("node", ignore_index=True)
         sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
-        ids = rows["doc_id"].to_numpy()
+        ids = rows["node"].to_numpy()
         links = list(similar_links(sets, similar_pct)) if len(sets) > 1 else []
         return pd.DataFrame({"a": ids[[i for i, _ in links]], "b": ids[[j for _, j in links]]},
                             dtype="int64")
