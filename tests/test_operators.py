@@ -59,3 +59,17 @@ def test_canonical_spellings_merge_case_and_accent_variants(spark):
     fixed = apply_canonical_spellings(df, spellings, ["city", "state"]).orderBy("row_id").collect()
     assert [r.city for r in fixed] == ["SAO PAULO", "são paulo ", "SAO PAULO", None]
     assert {r.state for r in fixed} == {"SP"}
+
+
+def test_rows_split_by_keys_lose_none(spark):
+    from salesmart.operators.joins import split_by_keys
+
+    rows = spark.range(3000).select(F.nullif("id", F.lit(7)).alias("k"), F.col("id").alias("v"))
+    keys = rows.where("k % 5 = 0 OR k IS NULL").select("k")
+    without, others = (part.collect() for part in split_by_keys(rows, "k", keys))
+    assert sorted(r.v for r in without + others) == list(range(3000))
+    assert not [r for r in without if r.k is None or r.k % 5 == 0]
+    # Few others share a bit with one of the 601 keys.
+    assert len(others) < 620
+    without, others = split_by_keys(rows, "k", keys.where("k < 0"))
+    assert without.count() == 3000 and others.count() == 0

@@ -84,3 +84,19 @@ def test_a_hot_product_joins_in_parts(spark, hot_lines):
     assert "Join Inner, ((product_id" in plan and "_part#" in plan.split("Join Inner, ")[1].split("\n")[0]
     parts = sold.where("product_id = 'HOT'").groupBy(F.pmod(F.xxhash64("order_id"), F.lit(64))).count()
     assert parts.agg(F.max("count")).first()[0] < 0.6 * sold.where("product_id = 'HOT'").count()
+
+
+def test_star_lines_shuffle_no_whole_table_however_many_ids_repeat(spark, sf_small):
+    """No size of the repeated ids turns their lookup into a join that shuffles every line."""
+    from salesmart import jobs
+
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {c: spark.conf.get(c, None) for c in limits}
+    try:
+        for c in limits:
+            spark.conf.set(c, "-1")
+        plan = jobs._star(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for c, value in before.items():
+            spark.conf.unset(c) if value is None else spark.conf.set(c, value)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
