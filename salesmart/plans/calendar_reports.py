@@ -44,8 +44,16 @@ def orders_in_transit(lines: DataFrame) -> DataFrame:
                                           F.col("v").alias("value"))))
     # From here on there is one row per calendar day.
     days = changes.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
-    running = Window.orderBy("day")
-    sums = {c: F.sum(c).over(running) for c in ("orders", "priced", "value")}
+    # The sums run within each month; what earlier months left open is added on its first day.
+    counted = ["orders", "priced", "value"]
+    month = F.trunc("day", "month")
+    last = changes.agg(F.trunc(F.max("day"), "month").alias("last")).scalar()
+    later = F.sequence(F.add_months("month", 1), last, F.expr("INTERVAL 1 MONTH"))
+    carried = (changes.groupBy(month.alias("month")).agg(*[F.sum(c).alias(c) for c in counted])
+               .where(F.col("month") < last).select(F.explode(later).alias("day"), *counted))
+    changes = changes.unionByName(carried)
+    running = Window.partitionBy(month).orderBy("day")
+    sums = {c: F.sum(c).over(running) for c in counted}
     per_day = days.join(changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in sums]), "day", "left")
     return (per_day.withColumns(sums).where("orders > 0")
             .select("day", F.col("orders").alias("open_orders"),
