@@ -4,7 +4,9 @@ The join is exact. Documents with the same shingle set count as one. Each
 other document sends only its shingles with the smallest codes: two similar
 documents must share a certain number of them, so documents that share too
 few with anybody drop out, and the rest is sorted into groups by their rarest
-shared shingles. Within a group a T-occurrence search (DivideSkip) finds the
+shared shingles. Passages found in many documents chain unrelated ones into
+groups that grow with the table; those are sorted again by the shingles that
+are rarest among all that their sets hold. Within a group a T-occurrence search (DivideSkip) finds the
 documents that reach the required overlap: short inverted lists are merged,
 long ones are only probed for the candidates that are left.
 """
@@ -16,7 +18,7 @@ from math import log2
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.chunks import (
@@ -29,6 +31,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PCT = 75
 RANGE_DOCS = 4000  # a document sends some hundred keys, so a range of them takes about 100 MB
 GROUP_DOCS = 5000
+CHAINED_DOCS = 1000  # larger groups are sorted again
 STARTS = 8
 
 
@@ -206,7 +209,7 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT,
             if len(at) >= least:
                 rarest = at[np.lexsort((keys[at], held[at]))][:len(at) - least + 1]
                 node = (int(docs["chunk"].iloc[0]) << 32) + place
-                out.append((node, len(s), set_a, set_b, np.unique(leaders[rarest]), s.tobytes()))
+                out.append((node, len(s), set_a, set_b, np.unique(leaders[rarest]), s.view(np.int64)))
         return pd.DataFrame(out, columns=["node", *same, "leaders", "shingles"])
 
     by_chunk = texts.groupBy("chunk")
@@ -219,11 +222,12 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT,
     common = common.withColumns({c: F.lit(0).cast("long") for c in asked}).unionByName(
         first.select("chunk", *asked), allowMissingColumns=True)
     nodes = stored(by_chunk.cogroup(common.groupBy("chunk")).applyInPandas(
-        select, "node long, n_shingles long, set_a long, set_b long, leaders array<long>, shingles binary"), "candidates")
+        select, "node long, n_shingles long, set_a long, set_b long, leaders array<long>, shingles array<long>"),
+        "candidates")
 
     groups = connected_components(nodes.select(F.col("node").alias("a"),
                                                F.explode("leaders").alias("b")))
-    links = _links_in_groups(nodes.join(groups, "node"), similar_pct)
+    links = _links_in_groups(_without_chains(nodes.join(groups, "node"), similar_pct), similar_pct)
     linked = (connected_components(links).join(nodes.select("node", *same), "node")
               .join(first.drop("chunk"), same).select(*same, "first_id", "component"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
@@ -234,6 +238,32 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT,
         F.nullif(F.coalesce("smallest", "first_id", "doc_id"), F.lit(NO_ID)).alias("component_id"))
 
 
+def _without_chains(nodes: DataFrame, similar_pct: int, group_docs: int = CHAINED_DOCS) -> DataFrame:
+    """(node, component, shingles) with groups of more than ``group_docs`` sets cut into smaller ones.
+
+    Whatever order all shingles are put in, the first one that two similar
+    sets share is among the first size - overlap + 1 of each. With the rarest
+    in front, only sets that share a rare shingle stay together. Sets that
+    share none have no partner and are left out.
+    """
+    sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.where(F.col("_n") > group_docs).select("component")
+    held = (nodes.join(large, "component", "left_semi")
+            .select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+            .withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("held > 1"))
+    # Shingles of one set alone come first in the order and are only counted.
+    by_node = Window.partitionBy("node")
+    alone = F.col("n_shingles") - F.count(F.lit(1)).over(by_node)
+    before = alone + F.row_number().over(by_node.orderBy("held", "shingle")) - 1
+    first = (held.withColumn("before", before)
+             .where(F.col("before") * 100 <= F.col("n_shingles") * (100 - similar_pct)))
+    leader = F.min("node").over(Window.partitionBy("shingle"))
+    groups = connected_components(first.select(F.col("node").alias("a"), leader.alias("b")))
+    columns = ["node", "component", "shingles"]
+    return (nodes.join(large, "component", "left_anti").select(*columns)
+            .unionByName(nodes.drop("component").join(groups, "node").select(*columns)))
+
+
 def _links_in_groups(nodes: DataFrame, similar_pct: int, group_docs: int = GROUP_DOCS) -> DataFrame:
     """(a, b) links between similar sets of the same group.
 
@@ -251,7 +281,7 @@ def _links_in_groups(nodes: DataFrame, similar_pct: int, group_docs: int = GROUP
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node", ignore_index=True)
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
+        sets = [s.view(np.uint64) for s in rows["shingles"]]
         ids = rows["node"].to_numpy()
         links = list(similar_links(sets, similar_pct)) if len(sets) > 1 else []
         return pd.DataFrame({"a": ids[[i for i, _ in links]], "b": ids[[j for _, j in links]]},
