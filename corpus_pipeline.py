@@ -15,6 +15,7 @@ from salesmart.llm import line_dedup, mixing, ngram_join, packing, toxicity
 from salesmart.llm.jobs import ranks_file
 from salesmart.llm.storage import stored
 from salesmart.llm.text import BLANK, SPACE_CHAR, word_count
+from salesmart.operators.joins import split_by_keys
 from salesmart.sources.tables import read_table
 
 
@@ -43,8 +44,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
         numbered.select("_row", "doc_id"), "_row")
     first = members.groupBy("component_id").agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
-    return numbered.join(first, "_row", "left_semi").select(docs.columns)
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+    later = stored(members.join(first, "component_id").where(F.col("_row") != F.col("first._row"))
+                   .select(F.col("_row").alias("_later")), "later-documents")
+    # Only texts that may have to go are shuffled.
+    kept, others = split_by_keys(numbered, "_row", later)
+    others = others.join(later, F.col("_row") == F.col("_later"), "left_anti")
+    return kept.unionByName(others).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
