@@ -68,19 +68,23 @@ def _parity() -> Column:
     """Bits of the character counts, of which one edit changes at most two.
 
     The counts of frequent letters modulo 4 are in Gray code, so one letter
-    more or less flips one bit. They come from native replacement; only
-    characters beyond ASCII are looked at one by one, for odd or even counts.
+    more or less flips one bit. They come from native replacement, each letter
+    taken out of what the ones before it left; only characters beyond ASCII
+    are looked at one by one, for odd or even counts.
     """
-    size = F.octet_length("line")
+    rest = F.replace("line", F.lit(" "), F.lit(""))
     bits = F.lit(0).cast("long")
     for k, letter in enumerate("etaoinsrhldcumpg"):
-        count = (size - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))).bitwiseAND(3)
+        without = F.replace(rest, F.lit(letter), F.lit(""))
+        count = (F.octet_length(rest) - F.octet_length(without)).bitwiseAND(3)
         gray = count.bitwiseXOR(F.shiftright(count, 1))
         bits = bits.bitwiseOR(F.shiftleft(gray.cast("long"), 2 * k))
+        rest = without
     others = F.split(F.regexp_replace("line", r"[\x00-\x7F]+", ""), "")
-    return F.aggregate(F.filter(others, lambda c: c != ""), bits, lambda bits, c: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"),
-                        F.ascii(c).bitwiseAND(F.lit(31)) + F.lit(32))))
+    return bits.bitwiseXOR(F.aggregate(
+        F.filter(others, lambda c: c != ""), F.lit(0).cast("long"), lambda odd, c: odd.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"),
+                            F.ascii(c).bitwiseAND(F.lit(31)) + F.lit(32)))))
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
