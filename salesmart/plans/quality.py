@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import fold_case_accents, priority_label
+from salesmart.operators.joins import bounded_broadcast
+from salesmart.session import ensure_checkpoint_dir
 from salesmart.sources.returns import order_key
 from salesmart.sources.tables import ORDER_LINE_COLUMNS, TEXT_WIDTHS
 
@@ -50,12 +52,17 @@ def apply_canonical_spellings(df: DataFrame, spellings: DataFrame, columns: list
     """Replace each named column's values by their canonical spelling.
 
     One lookup join per column against that column's (small) spelling
-    table; values without an entry, nulls included, stay as they are.
+    table; values without an entry, nulls included, stay as they are. The
+    spellings are computed first and counted, since a plan takes them to be as
+    large as the table they come from and would shuffle ``df`` for each column.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    spellings = spellings.checkpoint()
     out = df
     for c in columns:
-        lookup = (spellings.where(F.col("column_name") == c)
-                  .select(F.col("value").alias(f"_v_{c}"), F.col("canonical_value").alias(f"_c_{c}")))
+        lookup = bounded_broadcast(
+            spellings.where(F.col("column_name") == c)
+            .select(F.col("value").alias(f"_v_{c}"), F.col("canonical_value").alias(f"_c_{c}")))
         out = (out.join(lookup, out[c] == lookup[f"_v_{c}"], "left")
                .withColumn(c, F.coalesce(F.col(f"_c_{c}"), F.col(c)))
                .drop(f"_v_{c}", f"_c_{c}"))

@@ -61,6 +61,21 @@ def test_canonical_spellings_merge_case_and_accent_variants(spark):
     assert {r.state for r in fixed} == {"SP"}
 
 
+def test_merging_spellings_does_not_shuffle_the_lines(spark):
+    from salesmart.plans.quality import apply_canonical_spellings, canonical_spellings
+
+    df = spark.createDataFrame([(1, "Oslo", "A"), (2, "OSLO", "a")], "row_id long, city string, state string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the spellings looked large
+    try:
+        fixed = apply_canonical_spellings(df, canonical_spellings(df, ["city", "state"]), ["city", "state"])
+        plan = fixed._jdf.queryExecution().executedPlan().toString()
+        assert {(r.city, r.state) for r in fixed.collect()} == {("Oslo", "A")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in plan
+
+
 def test_rows_split_by_keys_lose_none(spark):
     from salesmart.operators.joins import split_by_keys
 
