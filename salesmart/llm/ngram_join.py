@@ -25,6 +25,7 @@ from salesmart.llm.chunks import (
     NO_ID, answers, chunked, key_ranges, packed_by_range, unpacked)
 from salesmart.llm.components import connected_components
 from salesmart.llm.storage import stored
+from salesmart.llm.text import in_small_batches
 from salesmart.llm.word_codes import mixed, window_codes, word_codes
 
 SHINGLE_WORDS = 5
@@ -139,7 +140,7 @@ def near_duplicates(docs: DataFrame, similar_pct: int = SIMILAR_PCT,
     """
     n_docs = docs.count()
     ranges = key_ranges(n_docs, RANGE_DOCS)
-    texts, chunks = chunked(docs, n_docs)
+    texts, chunks = chunked(in_small_batches(docs), n_docs)
     # With the text in the hash, rows that share an id or have none spread over all chunks.
     texts = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("long"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
-from salesmart.llm.text import whole
+from salesmart.llm.text import in_small_batches, whole
 
 SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 20_000
@@ -76,7 +76,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, length: int = SEQUENCE_LENGTH
                              for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
 
-    return docs.select("doc_id", whole("text").alias("text")).mapInPandas(
+    return in_small_batches(docs).select("doc_id", whole("text").alias("text")).mapInPandas(
         cut, "doc_id long, piece int, start long, ids binary")
 
 

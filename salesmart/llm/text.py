@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of anything but the six ASCII white-space characters.
@@ -15,6 +15,8 @@ SPACE_CHAR = r"[\x20\x09-\x0D]"
 SPACE = SPACE_CHAR + "+"
 BLANK = " \t\n\x0b\x0c\r"
 
+BATCH_BYTES = "4m"
+
 
 def whole(text: str | Column) -> Column:
     """The text, null as the empty text."""
@@ -31,6 +33,16 @@ def word_count(text: str | Column) -> Column:
     return F.regexp_count(whole(text), F.lit(WORD)).cast("long")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session hands rows to Python in batches of about ``BATCH_BYTES`` from now on.
+
+    A task holds a batch several times over, as buffers on both sides and as
+    Python strings, and an executor keeps much of what its tasks once took.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def text_slices(rows: pd.DataFrame, column: str, chars: int = 1 << 20) -> Iterator[pd.DataFrame]:
     """``rows`` in slices whose texts have about ``chars`` characters, one text at least.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
-from salesmart.llm.text import text_slices, whole
+from salesmart.llm.text import in_small_batches, text_slices, whole
 
 TRAINING_ROWS = 20_000
 VOCABULARY = 300
@@ -137,8 +137,9 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], folds: int = FOLDS
     category without both classes gets a model that always says 0.
     """
     kinds = ", ".join(f"{c} long" for c in categories)
-    texts = labelled.select(F.col("doc_id").cast("long").alias("doc_id"),
-                            *[F.col(c).cast("long").alias(c) for c in categories], whole("text").alias("text"))
+    texts = in_small_batches(labelled).select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        *[F.col(c).cast("long").alias(c) for c in categories], whole("text").alias("text"))
     found = texts.mapInPandas(_terms_of, f"doc_id long, {kinds}, terms array<string>")
     fold = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(folds)).alias("fold")
     train = stored(found.select("*", fold), "toxicity-train")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 import corpus_pipeline
+from salesmart.llm import toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size int"
 LONG = "\n".join(f"w{i} v{i}" for i in range(50))
@@ -43,3 +46,16 @@ def test_toxic_line_and_packing_stages_take_odd_rows(spark, odd_dir):
     assert pieces.where("doc_id = 1 AND start = 0").count() == 2
     for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_repeated_lines, corpus_pipeline.pack_sequences):
         assert stage(spark, docs.limit(0), odd_dir).count() == 0
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    """Scoring must not hold thousands of whole texts at once."""
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text", "0L AS junk", "0L AS toxic")
+    toxicity.with_toxicity(docs, docs.limit(0))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"chars": [int(batch["text"].str.len().sum())]})
+
+    found = [r.chars for r in docs.mapInPandas(sizes, "chars long").collect()]
+    assert sum(found) == 4000 * 5000 and max(found) < 5_000_000
